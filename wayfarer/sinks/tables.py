@@ -66,3 +66,26 @@ def write_table(df: DataFrame, table: str, write: str = APPEND, create: str = IF
         raise TableWriteError(f"table {table} is not empty and the write policy is if_empty")
     rows = _aligned(df, target.schema)
     rows.write.insertInto(table, overwrite=(write == TRUNCATE))
+
+
+def overwrite_partition(df: DataFrame, table: str, partition: dict[str, object]) -> None:
+    """Replace one static partition of ``table`` with ``df``'s rows (bound by column name).
+
+    Rewriting the same partition again leaves one copy, which makes it the
+    idempotent sink of a keyed micro-batch.
+    """
+    spark = df.sparkSession
+    target = spark.table(table)
+    data_cols = [f for f in target.schema.fields if f.name not in partition]
+    view = f"_rows_{abs(hash((table, tuple(partition.items())))) % 10**12}"
+    df.select(*[F.col(f.name).cast(f.dataType) for f in data_cols]).createOrReplaceTempView(view)
+    spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in partition.items())
+    cols = ", ".join(f"`{f.name}`" for f in data_cols)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def _sql_literal(value: object) -> str:
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("'", "''") + "'"
