@@ -84,10 +84,9 @@ def test_window_users_stream_closed_windows(spark, sf0001, run_dir, database):
     start().awaitTermination()
     got = {r.window_start: r.approx_users for r in distinct_users.estimates(spark, table).collect()}
 
-    on_time = mq.on_time_messages(spark, sf0001).where(mq.jf.parse_object(F.col("payload")).isNotNull())
+    on_time = distinct_users.with_user_number(mq.on_time_messages(spark, sf0001))
     last = msgs.agg(F.max("publish_time")).first()[0]
-    exact = (on_time.withColumn("u", distinct_users.user_number())
-             .groupBy("window_start").agg(F.count_distinct("u").alias("n"))
+    exact = (on_time.groupBy("window_start").agg(F.count_distinct("user").alias("n"))
              .where(F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(last)))
     want = {r.window_start: r.n for r in exact.collect()}
     assert set(got) == set(want)

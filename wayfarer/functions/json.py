@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,3 +200,90 @@ def fill_default(obj: Column, key: str, default: Column) -> Column:
 def map_to_json(obj: Column) -> Column:
     """JSON text of a ``map<string, variant>`` object, keys in map order."""
     return F.to_json(obj)
+
+
+# --- whole-record typing, in narrow projection steps -------------------------------
+
+_CORRUPT = "_corrupt_record"
+
+
+def parse_fields(df: DataFrame, text: str, names: list[str], out: str = "_fields") -> DataFrame:
+    """Add ``out``, a struct holding each named top-level field as a variant, and ``is_object``.
+
+    The text is parsed once; fields outside ``names`` are skipped, not built.
+    ``is_object`` is true when the text is one valid JSON object.
+    """
+    schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in names]
+                          + [T.StructField(_CORRUPT, T.StringType(), True)])
+    parsed = F.from_json(F.col(text), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    df = df.withColumn(out, parsed)
+    ok = F.col(text).rlike(r"^\s*\{") & F.col(out).isNotNull() & F.col(f"{out}.{_CORRUPT}").isNull()
+    return fence(df.withColumn("is_object", F.coalesce(ok, F.lit(False))))
+
+
+def _typed(kind_col: Column, value: Column, data_type: T.DataType, truncate: bool) -> Column:
+    number = F.coalesce(kind_col.rlike(_NUMBER_KINDS), F.lit(False))
+    plain_int = kind_col == "BIGINT"
+    if isinstance(data_type, (T.LongType, T.IntegerType)):
+        num = F.when(number, F.try_variant_get(value, "$", _EXACT_NUMBER))
+        other = num.try_cast(T.LongType()) if truncate else F.when(num == F.floor(num), num.try_cast(T.LongType()))
+        typed = F.when(plain_int, F.try_variant_get(value, "$", "bigint")).otherwise(other)
+        return typed.try_cast(data_type) if isinstance(data_type, T.IntegerType) else typed
+    if isinstance(data_type, T.DoubleType):
+        return F.when(number, F.try_variant_get(value, "$", "double"))
+    if isinstance(data_type, T.StringType):
+        return F.when(kind_col == "STRING", F.try_variant_get(value, "$", "string"))
+    raise TypeError(f"unsupported column type {data_type}")
+
+
+def typed_record(df: DataFrame, text: str, schema: T.StructType, truncate: Iterable[str] = ("id",),
+                 out: str = "record") -> DataFrame:
+    """Type the JSON object in ``text`` as ``schema``: adds ``is_object``, ``out`` and ``fits``.
+
+    ``fits`` is true when the text is a JSON object and each schema field is
+    missing, null or of its column's kind (integral numbers for integer
+    columns, except fields in ``truncate``, which take any number and keep its
+    integer part; any number for doubles; strings for strings). Keys outside
+    the schema are ignored. When ``id`` is in the schema, ``id_error`` tells
+    'no_id' or 'bad_id' for an object without a usable id.
+
+    The work is split into narrow projections (parse, kinds, values, checks)
+    so each generated code block stays small.
+    """
+    truncate = set(truncate)
+    names = schema.fieldNames()
+    staged = parse_fields(df, text, names)
+    staged = staged.select(
+        "*", *[F.schema_of_variant(F.col(f"_fields.{n}")).alias(f"_k_{n}") for n in names]
+    )
+    staged = staged.select(
+        "*", *[_typed(F.col(f"_k_{f.name}"), F.col(f"_fields.{f.name}"), f.dataType, f.name in truncate)
+               .alias(f"_t_{f.name}") for f in schema.fields]
+    )
+    oks = [(F.col(f"_k_{n}").isNull() | (F.col(f"_k_{n}") == "VOID") | F.col(f"_t_{n}").isNotNull()) for n in names]
+    fits = F.col("is_object")
+    for ok in oks:
+        fits = fits & ok
+    cols = [
+        F.struct(*[F.col(f"_t_{n}").alias(n) for n in names]).alias(out),
+        F.coalesce(fits, F.lit(False)).alias("fits"),
+    ]
+    if "id" in names:
+        cols.append(
+            F.when(F.col("is_object") & (F.col("_k_id").isNull() | (F.col("_k_id") == "VOID")), F.lit("no_id"))
+            .when(F.col("is_object") & F.col("_t_id").isNull(), F.lit("bad_id"))
+            .alias("id_error")
+        )
+    helpers = ["_fields", *[f"_k_{n}" for n in names], *[f"_t_{n}" for n in names]]
+    return fence(staged.select("*", *cols).drop(*helpers))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a one-row-per-row generator.
+
+    The optimizer substitutes a column's defining expression wherever a filter
+    above refers to it; for the typed JSON columns that would copy the parse
+    and the kind checks into every predicate. A filter cannot be pushed below a
+    generator's output, so each row is parsed and typed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -59,15 +59,10 @@ WHERE p >= date_trunc('minute', m.publish_time) + INTERVAL 60 SECOND
 
 def distinct_users_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Per window: distinct numeric user ids among JSON-object payloads, and those messages."""
-    obj = jf.parse_object(F.col("payload"))
-    rows = (
-        messages(spark, root)
-        .withColumn("_obj", obj)
-        .where(F.col("_obj").isNotNull())
-        .select(
-            windows.window_start(F.col("publish_time")).alias("window_start"),
-            jf.exact_number(jf.field(F.col("_obj"), "user_id")).alias("user"),
-        )
+    parsed = jf.parse_fields(messages(spark, root), "payload", ["user_id"])
+    rows = parsed.where("is_object").select(
+        windows.window_start(F.col("publish_time")).alias("window_start"),
+        jf.exact_number(F.col("_fields.user_id")).alias("user"),
     )
     counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("messages"))
     users = count_distinct_by(rows, "window_start", "user", "users")
@@ -94,15 +89,13 @@ def parse_records(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``reason`` is the first of 'not_json', 'no_id', 'bad_id', 'bad_type' that
     holds, or null.
     """
-    obj = jf.parse_object(F.col(payload))
-    parsed = df.withColumn("_obj", obj)
-    record, fits = jf.fit_record(F.col("_obj"), schemas.ENRICHED_SCHEMA)
+    typed = jf.typed_record(df, payload, schemas.ENRICHED_SCHEMA)
     reason = (
-        F.when(F.col("_obj").isNull(), F.lit("not_json"))
-        .otherwise(jf.id_problem(F.col("_obj")))
+        F.when(~F.col("is_object"), F.lit("not_json"))
+        .when(F.col("id_error").isNotNull(), F.col("id_error"))
+        .when(~F.col("fits"), F.lit("bad_type"))
     )
-    reason = F.coalesce(reason, F.when(~fits, F.lit("bad_type")))
-    return parsed.withColumn("record", record).withColumn("fits", fits).withColumn("reason", reason).drop("_obj")
+    return typed.withColumn("reason", reason)
 
 
 def json_to_rows(spark: SparkSession, root: str) -> DataFrame:

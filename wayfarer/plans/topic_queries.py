@@ -16,7 +16,7 @@ def topic_records(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_rules(records: DataFrame, compiled, value: str = "msg_value") -> DataFrame:
     """Records whose value is a JSON object, with the rules applied to it as ``value``."""
-    out = records.withColumn("value", rules.transform_json(F.col(value), compiled))
+    out = rules.transform_frame(records.select("topic", "partition_id", "msg_offset", value), value, compiled)
     return out.where(F.col("value").isNotNull()).select("topic", "partition_id", "msg_offset", "value")
 
 

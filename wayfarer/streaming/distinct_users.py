@@ -23,18 +23,19 @@ OUTPUT_SCHEMA = T.StructType([
 ])
 
 
-def user_number(payload: str = "payload"):
-    """A payload's top-level numeric user_id as canonical text (equal numbers, equal text)."""
-    obj = jf.parse_object(F.col(payload))
-    return jf.exact_number(jf.field(obj, "user_id")).cast("string")
+def with_user_number(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Rows whose payload is a JSON object, with ``user``: the top-level numeric user_id as
+    canonical text (equal numbers give equal text), null when missing or not a number."""
+    parsed = jf.parse_fields(df, payload, ["user_id"])
+    user = jf.exact_number(F.col("_fields.user_id")).cast("string")
+    return parsed.where("is_object").withColumn("user", user).drop("_fields", "is_object")
 
 
 def window_users(output_table: str, state_dir: str) -> WindowedStream:
     """The ``foreachBatch`` function writing one estimate per closed window."""
 
     def prepare(on_time: DataFrame) -> DataFrame:
-        objects = on_time.where(jf.parse_object(F.col("payload")).isNotNull())
-        return objects.select("window_start", user_number().alias("user"))
+        return with_user_number(on_time).select("window_start", "user")
 
     def on_close(rows: DataFrame, batch_id: int) -> None:
         est = rows.groupBy("window_start").agg(approx_distinct_column(F.col("user")).alias("approx_users"))
