@@ -13,7 +13,8 @@ funnelling the stream through one task:
 1. copies of a delivery (same ``recv_seq``) collapse to one row, pre-aggregated
    before the shuffle, so a hot delivery costs nothing extra;
 2. deliveries are cut into contiguous blocks of ``recv_seq`` at approximate
-   quantiles, so every block holds about the same number of deliveries;
+   quantiles, about a million per block, so every block holds about the same
+   number of deliveries;
 3. each block's maximum is taken, and the prefix over the few block maxima is a
    window over one small table (one row per block, a fixed bound);
 4. within a block, a running maximum over the earlier deliveries of that block;
@@ -29,9 +30,16 @@ from pyspark.ml.feature import Bucketizer
 
 WINDOW_SECONDS = 60
 
-# Number of recv_seq blocks for the prefix maximum. The block table has at most
-# this many rows, so it is broadcast; each block is one window partition.
-DEFAULT_BLOCKS = 512
+# Upper bound on the number of recv_seq blocks for the prefix maximum. The block
+# table has at most this many rows, so it is broadcast.
+MAX_BLOCKS = 4096
+# Deliveries per block: each block is one window partition, sorted in one task.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def block_count(df: DataFrame) -> int:
+    """How many blocks to cut ``df`` into: about one per million rows, at most MAX_BLOCKS."""
+    return max(1, min(MAX_BLOCKS, -(-df.count() // ROWS_PER_BLOCK)))
 
 
 def window_start(ts: Column | str) -> Column:
@@ -67,14 +75,17 @@ def prior_max(
     seq: str = "recv_seq",
     ts: str = "publish_time",
     carried: Column | None = None,
-    blocks: int = DEFAULT_BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Per distinct ``seq``: the largest ``ts`` among rows with a smaller ``seq``.
 
     Returns columns ``seq``, ``ts`` and ``prior_ts`` (null when nothing came
     earlier). ``carried`` is the largest time seen before these rows, such as
     the maximum of earlier micro-batches; it is folded into every prior.
+    ``blocks`` defaults to :func:`block_count` of the input.
     """
+    if blocks is None:
+        blocks = block_count(df)
     seqs = df.groupBy(seq).agg(F.max(ts).alias(ts))
     splits = _block_splits(seqs, seq, blocks)
     seqs = _with_block(seqs, seq, splits)
@@ -99,7 +110,7 @@ def flag_late(
     seq: str = "recv_seq",
     ts: str = "publish_time",
     carried: Column | None = None,
-    blocks: int = DEFAULT_BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """``df`` with ``window_start`` and ``late``: its window had closed before it arrived."""
     priors = prior_max(df, seq, ts, carried, blocks).select(seq, "prior_ts")
@@ -108,7 +119,7 @@ def flag_late(
     return out.withColumn("late", late).drop("prior_ts")
 
 
-def late_rows(messages: DataFrame, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def late_rows(messages: DataFrame, blocks: int | None = None) -> DataFrame:
     """The message rows a zero-delay one-minute window stream drops, copies included."""
     flagged = flag_late(messages, blocks=blocks)
     return flagged.where("late").select("recv_seq", "msg_id", "publish_time", "window_start")

@@ -33,8 +33,8 @@ def rule_chain(spark: SparkSession, root: str, spec_name: str) -> DataFrame:
 
 
 def json_rule_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records through the 'fill_origin' rule list (two default steps, one nested value)."""
-    return rule_chain(spark, root, "fill_origin")
+    """Topic records through the named rule list 'fill_excess'."""
+    return rule_chain(spark, root, "fill_excess")
 
 
 def is_object(value: str) -> F.Column:

@@ -11,10 +11,10 @@ Each micro-batch (``foreachBatch``):
 1. reads the largest publish time of all earlier batches from the state folder;
 2. flags late rows with :func:`wayfarer.operators.windows.flag_late`, carrying
    that maximum in, and keeps the on-time rows;
-3. stores the kept rows under ``pending/window_hour=H/batch_id=N``;
+3. stores the kept rows under ``pending/window_day=D/batch_id=N``;
 4. hands the rows of every window that closed in this batch (its end now at or
    below the new maximum) to ``on_close``, reading only the hours that can hold
-   them;
+   them (the days from the previous maximum to the new one);
 5. stores the new maximum under ``marks/batch_id=N``.
 
 Every write is keyed by the batch id and replaces what a failed attempt of the
@@ -42,6 +42,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _day(ts: Column) -> Column:
+    """UTC day of a timestamp, as a date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -100,11 +105,10 @@ class WindowedStream:
         if self.on_batch is not None:
             self.on_batch(on_time, batch_id)
         kept = self.prepare(on_time)
-        hour = F.date_trunc("hour", F.col("window_start"))
         _overwrite_partitions(
-            kept.withColumn("window_hour", hour).withColumn("batch_id", F.lit(batch_id)),
+            kept.withColumn("window_day", _day(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id)),
             self.pending_path,
-            ["window_hour", "batch_id"],
+            ["window_day", "batch_id"],
         )
         batch_max = batch.agg(F.max(self.ts)).first()[0]
         new_max = batch_max if prev is None else (prev if batch_max is None else max(prev, batch_max))
@@ -118,15 +122,17 @@ class WindowedStream:
             return None
         pending = spark.read.parquet(self.pending_path).where(F.col("batch_id") <= batch_id)
         end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
-        cond: Column = end <= F.lit(upto).cast("timestamp") if upto is not None else F.lit(True)
-        hour_cond = F.lit(True)
+        cond: Column = F.lit(True)
+        day_cond: Column = F.lit(True)
         if after is not None:
-            cond = cond & (end > F.lit(after).cast("timestamp"))
-            hour_cond = F.col("window_hour") >= F.date_trunc("hour", F.lit(after).cast("timestamp")
-                                                             - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))
+            lo = F.lit(after).cast("timestamp")
+            cond = cond & (end > lo)
+            day_cond = day_cond & (F.col("window_day") >= _day(lo - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")))
         if upto is not None:
-            hour_cond = hour_cond & (F.col("window_hour") <= F.date_trunc("hour", F.lit(upto).cast("timestamp")))
-        return pending.where(hour_cond).where(cond).drop("window_hour", "batch_id")
+            hi = F.lit(upto).cast("timestamp")
+            cond = cond & (end <= hi)
+            day_cond = day_cond & (F.col("window_day") <= _day(hi))
+        return pending.where(day_cond).where(cond).drop("window_day", "batch_id")
 
     def _emit(self, spark: SparkSession, after, upto, batch_id: int) -> None:
         rows = self._closed_rows(spark, after, upto, batch_id)
