@@ -25,8 +25,6 @@ OBJECT_MAP = "map<string,variant>"
 # cover every bigint, and 18 fraction digits keep the fraction for truncation.
 _EXACT_NUMBER = "decimal(38,18)"
 
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,7 +59,7 @@ def is_json_null(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
-    return F.coalesce(kind(value).rlike(_NUMBER_KINDS), F.lit(False))
+    return _is_number_kind(kind(value))
 
 
 def is_string(value: Column) -> Column:
@@ -221,8 +219,15 @@ def parse_fields(df: DataFrame, text: str, names: list[str], out: str = "_fields
     return fence(df.withColumn("is_object", F.coalesce(ok, F.lit(False))))
 
 
+_NUMBER_NAMES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def _is_number_kind(kind_col: Column) -> Column:
+    return F.coalesce(kind_col.isin(*_NUMBER_NAMES) | kind_col.startswith("DECIMAL"), F.lit(False))
+
+
 def _typed(kind_col: Column, value: Column, data_type: T.DataType, truncate: bool) -> Column:
-    number = F.coalesce(kind_col.rlike(_NUMBER_KINDS), F.lit(False))
+    number = _is_number_kind(kind_col)
     plain_int = kind_col == "BIGINT"
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         num = F.when(number, F.try_variant_get(value, "$", _EXACT_NUMBER))
