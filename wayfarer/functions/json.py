@@ -214,9 +214,9 @@ def parse_fields(df: DataFrame, text: str, names: list[str], out: str = "_fields
     schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in names]
                           + [T.StructField(_CORRUPT, T.StringType(), True)])
     parsed = F.from_json(F.col(text), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    df = df.withColumn(out, parsed)
+    staged = df.select("*", parsed.alias(out))
     ok = F.col(text).rlike(r"^\s*\{") & F.col(out).isNotNull() & F.col(f"{out}.{_CORRUPT}").isNull()
-    return fence(df.withColumn("is_object", F.coalesce(ok, F.lit(False))))
+    return fence(staged, F.coalesce(ok, F.lit(False)).alias("is_object"))
 
 
 _NUMBER_NAMES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -279,16 +279,18 @@ def typed_record(df: DataFrame, text: str, schema: T.StructType, truncate: Itera
             .when(F.col("is_object") & F.col("_t_id").isNull(), F.lit("bad_id"))
             .alias("id_error")
         )
-    helpers = ["_fields", *[f"_k_{n}" for n in names], *[f"_t_{n}" for n in names]]
-    return fence(staged.select("*", *cols).drop(*helpers))
+    helpers = {"_fields", *[f"_k_{n}" for n in names], *[f"_t_{n}" for n in names]}
+    kept = [c for c in staged.columns if c not in helpers]
+    return fence(staged, *cols, keep=kept)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """The same rows and columns, behind a one-row-per-row generator.
+def fence(df: DataFrame, *extra: Column, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (default all) and ``extra`` of ``df``, behind a one-row-per-row generator.
 
     The optimizer substitutes a column's defining expression wherever a filter
     above refers to it; for the typed JSON columns that would copy the parse
     and the kind checks into every predicate. A filter cannot be pushed below a
     generator's output, so each row is parsed and typed once.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    names = df.columns if keep is None else keep
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in names], *extra))))

@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC times, adaptive execution with skew-join
-# splitting, and Arrow for the few pandas steps.
+# splitting, Arrow for the few pandas steps, and no per-call stack capture while
+# Python builds the (wide) JSON typing plans.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
