@@ -31,8 +31,9 @@ from pyspark.ml.feature import Bucketizer
 WINDOW_SECONDS = 60
 
 # Upper bound on the number of recv_seq blocks for the prefix maximum. The block
-# table has at most this many rows, so it is broadcast.
-MAX_BLOCKS = 4096
+# table has at most this many rows (about 1 MB), so it is broadcast; past
+# MAX_BLOCKS million deliveries the blocks grow beyond a million rows each.
+MAX_BLOCKS = 65536
 # Deliveries per block: each block is one window partition, sorted in one task.
 ROWS_PER_BLOCK = 1_000_000
 

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.windows import WINDOW_SECONDS, flag_late
+from wayfarer.operators.windows import MAX_BLOCKS, ROWS_PER_BLOCK, WINDOW_SECONDS, flag_late
 
 Prepare = Callable[[DataFrame], DataFrame]
 OnClose = Callable[[DataFrame, int], None]
@@ -100,7 +100,9 @@ class WindowedStream:
         spark = batch.sparkSession
         prev = self.carried_max(spark, batch_id)
         carried = F.lit(prev).cast("timestamp") if prev is not None else None
-        flagged = flag_late(batch, self.seq, self.ts, carried)
+        rows, batch_max = batch.agg(F.count(F.lit(1)), F.max(self.ts)).first()
+        blocks = max(1, min(MAX_BLOCKS, -(-rows // ROWS_PER_BLOCK)))
+        flagged = flag_late(batch, self.seq, self.ts, carried, blocks)
         on_time = flagged.where(~F.col("late")).drop("late")
         if self.on_batch is not None:
             self.on_batch(on_time, batch_id)
@@ -110,7 +112,6 @@ class WindowedStream:
             self.pending_path,
             ["window_day", "batch_id"],
         )
-        batch_max = batch.agg(F.max(self.ts)).first()[0]
         new_max = batch_max if prev is None else (prev if batch_max is None else max(prev, batch_max))
         if new_max is not None:
             self._emit(spark, prev, new_max, batch_id)
