@@ -209,3 +209,19 @@ def test_payload_validation_reasons(spark):
     ])
     got = {r.recv_seq: r.reason for r in mq.parse_records(msgs).collect()}
     assert got == {1: None, 2: "not_json", 3: "no_id", 4: "bad_id", 5: "bad_type", 6: "bad_type", 7: None}
+
+
+@pytest.mark.parametrize("cap", [1, 10])
+def test_narrowed_lookup_keeps_exact_keys(spark, cap):
+    lookup = spark.createDataFrame([(i, i * 10) for i in range(20)] + [(3, 31)], "id long, v long")
+    ids = spark.createDataFrame([(3,), (3,), (7,), (None,)], "id long")
+    got = sorted(tuple(r) for r in enrich.narrowed_lookup(lookup, ids, cap=cap).collect())
+    assert got == [(3, 30), (3, 31), (7, 70)]
+
+
+def test_narrowed_lookup_pushes_in_list(spark, tmp_path):
+    spark.range(100).withColumnRenamed("id", "k").write.parquet(str(tmp_path / "lk"))
+    lookup = spark.read.parquet(str(tmp_path / "lk"))
+    ids = spark.createDataFrame([(5,), (9,)], "k long")
+    plan = enrich.narrowed_lookup(lookup, ids, key="k")._jdf.queryExecution().executedPlan().toString()
+    assert "In(k" in plan

@@ -46,7 +46,8 @@ def location_enrichment(lookup: DataFrame | Callable[[], DataFrame], enriched_ta
     """The ``foreachBatch`` function of the enrichment stream.
 
     ``lookup`` holds the search rows (``id`` and the location columns); each
-    closing window reads only the rows of its ids. Pass a function returning
+    closing window reads only the rows of its ids, pushed to the lookup's
+    source as a filter (see :func:`wayfarer.operators.enrich.narrowed_lookup`). Pass a function returning
     the lookup to read a changing table afresh in every micro-batch, so each
     window sees the table as it is when the window closes.
     """
@@ -56,9 +57,8 @@ def location_enrichment(lookup: DataFrame | Callable[[], DataFrame], enriched_ta
 
     def on_close(rows: DataFrame, batch_id: int) -> None:
         good = rows.where("good")
-        ids = good.select("id").distinct()
         current = lookup() if callable(lookup) else lookup
-        pairs = enrich.checked_pairs(good, current.join(ids, "id", "left_semi")).persist()
+        pairs = enrich.checked_pairs(good, enrich.narrowed_lookup(current, good)).persist()
         try:
             tables.overwrite_partition(enrich.enriched_rows(pairs), enriched_table, {BATCH_COLUMN: batch_id})
             refused = enrich.bad_message_rows(rows).unionByName(enrich.pair_violations(pairs))
