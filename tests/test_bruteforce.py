@@ -217,3 +217,8 @@ def test_distinct_users_per_window(spark, root):
             users[w].add(Decimal(u).normalize())
     want = Counter(norm((w, len(users[w]), n)) for w, n in counts.items())
     assert spark_rows(mq.distinct_users_per_window(spark, root)) == want
+
+
+def test_batch_refusals(spark, root):
+    _, refused, _, _ = enrich_expected(root, late_rule=False)
+    assert spark_rows(mq.batch_enrich_violations(spark, root)) == refused

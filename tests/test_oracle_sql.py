@@ -36,3 +36,14 @@ def test_query_matches_sql(spark, request, tables, query, sql):
         pytest.skip("odd tables repeat a key and day with differing rows; any row of the day serves")
     root = request.getfixturevalue(tables)
     assert_same(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_distinct_within_bound(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    exact = sq.count_distinct_exact(spark, root).first().unique_count
+    approx = sq.approx_distinct_hotels(spark, root).first().approx_unique_count
+    if exact < 100:
+        assert round(approx) == exact
+    else:
+        assert abs(approx - exact) <= 0.05 * exact

@@ -135,6 +135,13 @@ def batch_location_enrich(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_batch(messages(spark, root), lookup(spark, root))
 
 
+def batch_enrich_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill refusals: bad messages and refused window and id pairs, every message counted."""
+    parsed = enrich.parse_messages(enrich.with_window(messages(spark, root)))
+    pairs = enrich.checked_pairs(parsed.where("good"), lookup(spark, root))
+    return enrich.bad_message_rows(parsed).unionByName(enrich.pair_violations(pairs))
+
+
 def stream_enrich_violations(spark: SparkSession, root: str) -> DataFrame:
     """Bad on-time messages and refused window and id pairs, with the reason."""
     parsed = on_time_messages(spark, root)
