@@ -1,4 +1,4 @@
-"""Streams over files landing in two rounds, stopped and restarted between them.
+"""Streams over files that land in two parts, stopped and restarted between them.
 
 The stream results must equal the batch replay of the same stored rows: no row
 lost or repeated by the restart, and the same late drops however the input is
