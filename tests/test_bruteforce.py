@@ -222,3 +222,64 @@ def test_distinct_users_per_window(spark, root):
 def test_batch_refusals(spark, root):
     _, refused, _, _ = enrich_expected(root, late_rule=False)
     assert spark_rows(mq.batch_enrich_violations(spark, root)) == refused
+
+
+def _canon(value, top=False):
+    """JSON value for comparison: numbers as floats, nested objects with sorted keys."""
+    if isinstance(value, list) and value and all(isinstance(p, tuple) and len(p) == 2 for p in value):
+        pairs = [(k, _canon(v)) for k, v in value]
+        return tuple(pairs) if top else tuple(sorted(pairs))
+    if isinstance(value, list):
+        return tuple(_canon(v) for v in value)
+    if isinstance(value, (int, float, Decimal)) and not isinstance(value, bool):
+        return float(value)
+    return value
+
+
+def _pairs(text):
+    return _canon(json.loads(text, object_pairs_hook=list, parse_float=Decimal), top=True)
+
+
+def test_json_merge(spark, root):
+    by_id = lookup_rows(root)
+    want = Counter()
+    for row in load(root, "search_messages").itertuples(index=False):
+        obj = parse(row.payload)
+        if obj is None:
+            continue
+        key = as_long(obj.get("id"), True)
+        if key is None or len(by_id.get(key, [])) != 1:
+            continue
+        left = json.loads(row.payload, object_pairs_hook=list, parse_float=Decimal)
+        right = list(zip(schemas.LOCATION_COLUMNS, by_id[key][0]))
+        rmap = dict(right)
+        merged = [(k, rmap[k] if k in rmap else v) for k, v in left]
+        merged += [(k, v) for k, v in right if k not in dict(left)]
+        want[(row.recv_seq, _canon(merged, top=True))] += 1
+    got = Counter((r.recv_seq, _pairs(r.merged)) for r in mq.json_merge(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("spec", ["fill_excess", "fill_origin", "fill_counts", "empty"])
+def test_rule_lists(spark, root, spec):
+    from wayfarer.plans import topic_queries
+
+    specs = load(root, "rule_specs")
+    steps = [json.loads(s, object_pairs_hook=list) for s in
+             specs[specs.spec_name == spec].drop_duplicates("step").sort_values("step")["spec"]]
+    want = Counter()
+    for row in load(root, "sync_topic").itertuples(index=False):
+        if parse(row.msg_value) is None:
+            continue
+        obj = json.loads(row.msg_value, object_pairs_hook=list, parse_float=Decimal)
+        for step in steps:
+            for key, value in step:
+                keys = [k for k, _ in obj]
+                if key not in keys:
+                    obj.append((key, value))
+                elif dict(obj)[key] is None:
+                    obj = [(k, value if k == key else v) for k, v in obj]
+        want[(row.topic, row.partition_id, row.msg_offset, _canon(obj, top=True))] += 1
+    got = Counter((r.topic, r.partition_id, r.msg_offset, _pairs(r.value))
+                  for r in topic_queries.rule_chain(spark, root, spec).collect())
+    assert got == want
