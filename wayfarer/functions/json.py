@@ -62,8 +62,6 @@ def is_number(value: Column) -> Column:
     return _is_number_kind(kind(value))
 
 
-def is_string(value: Column) -> Column:
-    return F.coalesce(kind(value) == "STRING", F.lit(False))
 
 
 def exact_number(value: Column) -> Column:
@@ -79,66 +77,14 @@ def truncated_long(value: Column) -> Column:
     return exact_number(value).try_cast(T.LongType())
 
 
-def integral_long(value: Column) -> Column:
-    """A JSON number with no fraction, as bigint; null if not integral or out of range."""
-    num = exact_number(value)
-    return F.when(num == F.floor(num), num.try_cast(T.LongType()))
 
 
-def json_id(obj: Column, name: str = "id") -> Column:
-    """The message key: the integer part of a top-level numeric ``id`` (7.9 gives 7)."""
-    return truncated_long(field(obj, name))
 
 
-def id_problem(obj: Column, name: str = "id") -> Column:
-    """Why a parsed object has no usable id: 'no_id', 'bad_id', or null when it has one."""
-    value = field(obj, name)
-    return (
-        F.when(is_json_null(value), F.lit("no_id"))
-        .when(truncated_long(value).isNull(), F.lit("bad_id"))
-    )
 
 
-def typed_field(obj: Column, name: str, data_type: T.DataType, truncate: bool = False) -> tuple[Column, Column]:
-    """(value, fits) of one top-level field read as ``data_type``.
 
-    A missing field or JSON null fits as SQL null. Integer columns take only
-    integral numbers (or any number, truncated, when ``truncate``); double
-    columns take any number; string columns take only strings.
-    """
-    value = field(obj, name)
-    empty = is_json_null(value)
-    if isinstance(data_type, (T.LongType, T.IntegerType)):
-        typed = truncated_long(value) if truncate else integral_long(value)
-        if isinstance(data_type, T.IntegerType):
-            typed = typed.try_cast(T.IntegerType())
-    elif isinstance(data_type, T.DoubleType):
-        typed = F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-    elif isinstance(data_type, T.StringType):
-        typed = F.when(is_string(value), F.try_variant_get(value, "$", "string"))
-    else:
-        raise TypeError(f"unsupported column type {data_type}")
-    fits = empty | typed.isNotNull()
-    return F.when(~empty, typed), fits
-
-
-def fit_record(obj: Column, schema: T.StructType, truncate: Iterable[str] = ("id",)) -> tuple[Column, Column]:
-    """(record, fits): a parsed object read into a typed struct of ``schema``.
-
-    ``fits`` is true when every schema field is missing, null or of the right
-    kind; keys outside the schema are ignored. Fields named in ``truncate``
-    take any number and keep its integer part.
-    """
-    truncate = set(truncate)
-    values, checks = [], []
-    for f in schema.fields:
-        value, ok = typed_field(obj, f.name, f.dataType, f.name in truncate)
-        values.append(value.cast(f.dataType).alias(f.name))
-        checks.append(ok)
-    fits = obj.isNotNull()
-    for ok in checks:
-        fits = fits & ok
-    return F.struct(*values), F.coalesce(fits, F.lit(False))
+
 
 
 def to_json_object(columns: list[str]) -> Column:

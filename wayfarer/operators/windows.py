@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
 WINDOW_SECONDS = 60
@@ -130,6 +129,3 @@ def window_counts(messages: DataFrame, ts: str = "publish_time") -> DataFrame:
     """Messages per one-minute window, late ones and copies included."""
     return messages.groupBy(window_start(F.col(ts)).alias("window_start")).agg(F.count(F.lit(1)).alias("messages"))
 
-
-def window_bounds_type() -> T.StructType:
-    return T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])

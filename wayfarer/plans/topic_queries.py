@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions import json as jf
 from wayfarer.functions import rules
 from wayfarer.sources.tables import read_table
 
@@ -36,6 +35,3 @@ def json_rule_chain(spark: SparkSession, root: str) -> DataFrame:
     """Topic records through the named rule list 'fill_excess'."""
     return rule_chain(spark, root, "fill_excess")
 
-
-def is_object(value: str) -> F.Column:
-    return jf.parse_object(F.col(value)).isNotNull()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +44,4 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def utc_session(spark: SparkSession) -> None:
-    """Check that the session zone is UTC; the minute windows and day labels assume it."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise RuntimeError(f"session time zone must be UTC, not {zone}")
