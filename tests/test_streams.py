@@ -128,3 +128,19 @@ def test_daily_table_refuses_unknown_fields(spark, run_dir, database):
         0: None, 1: "unknown_field", 2: "bad_type", 3: "not_json_object"}
     landed = topic_streams.accepted_rows(checked).collect()
     assert [(r.id, r.excess, str(r.ingest_date)) for r in landed] == [(1, "x", "2025-06-01")]
+
+
+def test_row_for_emitted_window_is_dropped(spark, run_dir, database):
+    # made-up deliveries for the test: the second file brings a row for a minute already closed
+    first = [(1, "m1", "2025-06-01 00:00:10", '{"user_id":1}'), (2, "m2", "2025-06-01 00:01:00", '{"user_id":2}'),
+             (3, "m3", "2025-06-01 00:02:05", '{"user_id":3}')]
+    second = [(4, "m4", "2025-06-01 00:00:30", '{"user_id":9}'), (5, "m5", "2025-06-01 00:03:10", '{"user_id":5}')]
+    schema = "recv_seq long, msg_id string, publish_time string, payload string"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).withColumn("publish_time", F.col("publish_time").cast("timestamp")) \
+            .coalesce(1).write.parquet(f"{run_dir}/in/c{i:04d}")
+        table = f"{database}.users"
+        stream = streams.message_stream(spark, f"{run_dir}/in/c*", 1)
+        distinct_users.run_window_users(stream, table, f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): r.approx_users for r in distinct_users.estimates(spark, table).collect()}
+    assert got == {"00:00": 1.0, "00:01": 1.0, "00:02": 1.0}
