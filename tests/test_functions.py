@@ -225,3 +225,29 @@ def test_narrowed_lookup_pushes_in_list(spark, tmp_path):
     ids = spark.createDataFrame([(5,), (9,)], "k long")
     plan = enrich.narrowed_lookup(lookup, ids, key="k")._jdf.queryExecution().executedPlan().toString()
     assert "In(k" in plan
+
+
+def test_row_map_column_and_pandas_forms(spark):
+    from wayfarer.plans.search_queries import canonical_time, map_rows
+
+    df = spark.createDataFrame([(1, "2025-06-01T10:00:00Z"), (2, "2025/06/02 11:00:00  "), (3, "junk")],
+                               "id long, date_time string")
+    by_columns = map_rows(df, lambda d: d.select("id", canonical_time(F.col("date_time")).alias("t")))
+    assert sorted(tuple(r) for r in by_columns.collect()) == [
+        (1, "2025-06-01 10:00:00"), (2, "2025-06-02 11:00:00"), (3, None)]
+
+    def upper(pdf):
+        return pdf.assign(date_time=pdf["date_time"].str.upper())
+
+    by_pandas = map_rows(df, upper, schema=df.schema)
+    assert sorted(r.date_time for r in by_pandas.collect()) == sorted(
+        ["2025-06-01T10:00:00Z", "2025/06/02 11:00:00  ", "JUNK"])
+
+
+def test_limit_rows_ordered_and_unordered(spark):
+    from wayfarer.plans.search_queries import limit_rows
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(40)], "id long, v long")
+    assert limit_rows(df, 5).count() == 5
+    assert [r.id for r in limit_rows(df, 5, ["id"]).collect()] == [0, 0, 0, 0, 0]
+    assert limit_rows(df.limit(3), 5).count() == 3
