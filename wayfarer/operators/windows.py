@@ -87,6 +87,11 @@ def prior_max(
     if blocks is None:
         blocks = block_count(df)
     seqs = df.groupBy(seq).agg(F.max(ts).alias(ts))
+    if blocks <= 1:
+        # at most ROWS_PER_BLOCK deliveries: one ordered window, no block table
+        earlier = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+        parts = [F.max(ts).over(earlier)] + ([carried] if carried is not None else [])
+        return seqs.select(seq, ts, (F.greatest(*parts) if len(parts) > 1 else parts[0]).alias("prior_ts"))
     splits = _block_splits(seqs, seq, blocks)
     seqs = _with_block(seqs, seq, splits)
 

@@ -73,6 +73,7 @@ class WindowedStream:
         self.on_batch = on_batch
         self.seq = seq
         self.ts = ts
+        self._last = None
 
     @property
     def marks_path(self) -> str:
@@ -83,7 +84,13 @@ class WindowedStream:
         return f"{self.state_dir}/pending"
 
     def carried_max(self, spark: SparkSession, batch_id: int):
-        """Largest publish time of the batches before ``batch_id`` (None before the first)."""
+        """Largest publish time of the batches before ``batch_id`` (None before the first).
+
+        Kept in memory from the previous batch of this run; read from the marks
+        after a restart.
+        """
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
         if not _exists(spark, self.marks_path):
             return None
         marks = spark.read.parquet(self.marks_path)
@@ -117,6 +124,7 @@ class WindowedStream:
             self._emit(spark, prev, new_max, batch_id)
         marks = spark.createDataFrame([(batch_id, new_max)], "batch_id long, max_ts timestamp")
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
+        self._last = (batch_id, new_max)
 
     def _closed_rows(self, spark: SparkSession, after, upto, batch_id: int) -> DataFrame | None:
         if not _exists(spark, self.pending_path):
