@@ -66,7 +66,7 @@ def _with_block(df: DataFrame, seq: str, splits: list[float]) -> DataFrame:
     """Add ``_block``, the index of the block holding ``seq`` (a binary search per row)."""
     if len(splits) <= 2:
         return df.withColumn("_block", F.lit(0.0))
-    bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_block")
+    bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_block", handleInvalid="keep")
     return bucketizer.transform(df.withColumn("_seq_value", F.col(seq).cast("double"))).drop("_seq_value")
 
 
