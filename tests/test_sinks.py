@@ -151,3 +151,13 @@ def test_begun_range_is_replayed(spark, derby, folder):
     seen = []
     sync.poll_until_caught_up(spark, derby, "SRC", ["id", "v"], marks, lambda df, p, lo, hi: seen.append((lo, hi)))
     assert seen == [(None, 1), (1, 2)]
+
+
+def test_files_with_different_tags_are_formatted_by_their_own(spark, folder, database):
+    a = spark.createDataFrame([(1, 1609459200999)], "k long, created long")
+    write_avro(a, f"{folder}/mixed", schemas.avro_schema_json(a.schema, "R", {"created": {"sqlType": "93"}}))
+    b = spark.createDataFrame([(2, 5)], "k long, created long")
+    write_avro(b, f"{folder}/mixed", schemas.avro_schema_json(b.schema, "R"), mode="append")
+    tables.create_table(spark, f"{database}.mixed", spark.createDataFrame([], "k long, created string").schema)
+    out = jobs.avro_to_table(spark, f"{folder}/mixed", f"{database}.mixed")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "2021.01.01 00:00:00 +0000"), (2, "5")]
