@@ -144,3 +144,29 @@ def test_row_for_emitted_window_is_dropped(spark, run_dir, database):
         distinct_users.run_window_users(stream, table, f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
     got = {r.window_start.strftime("%H:%M"): r.approx_users for r in distinct_users.estimates(spark, table).collect()}
     assert got == {"00:00": 1.0, "00:01": 1.0, "00:02": 1.0}
+
+
+def test_changing_lookup_is_read_per_window(spark, run_dir, database):
+    # made-up deliveries and locations for the test: id 7 gains its location row between the two files
+    schema = "recv_seq long, msg_id string, publish_time string, payload string"
+    first = [(1, "a", "2025-06-01 00:00:10", '{"id":7}'), (2, "b", "2025-06-01 00:01:10", '{"id":8}')]
+    second = [(3, "c", "2025-06-01 00:02:10", '{"id":7}'), (4, "d", "2025-06-01 00:03:10", '{"id":8}')]
+    lookup_table = f"{database}.locations"
+    spark.createDataFrame([(8, 1, 2, 3)], "id long, user_location_country int, user_location_region int, "
+                                          "user_location_city int").write.saveAsTable(lookup_table)
+    enriched, refused = f"{database}.enriched", f"{database}.refused"
+    handler = None
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).withColumn("publish_time", F.col("publish_time").cast("timestamp")) \
+            .coalesce(1).write.parquet(f"{run_dir}/in/c{i:04d}")
+        stream = streams.message_stream(spark, f"{run_dir}/in/c*", 1)
+        query, handler = enrich_stream.run_enrichment(stream, lambda: spark.table(lookup_table), enriched, refused,
+                                                      f"{run_dir}/state", f"{run_dir}/ck")
+        query.awaitTermination()
+        if i == 0:
+            spark.createDataFrame([(7, 4, 5, 6)], spark.table(lookup_table).schema).write.insertInto(lookup_table)
+    handler.flush(spark)
+    got = sorted((r.id, r.user_location_country) for r in enrich_stream.enriched(spark, enriched).collect())
+    assert got == [(7, 4), (8, 1), (8, 1)]
+    reasons = [(r.id, r.reason) for r in enrich_stream.violations(spark, refused).collect()]
+    assert reasons == [(7, "no_lookup_row")]
