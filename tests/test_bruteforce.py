@@ -283,3 +283,27 @@ def test_rule_lists(spark, root, spec):
     got = Counter((r.topic, r.partition_id, r.msg_offset, _pairs(r.value))
                   for r in topic_queries.rule_chain(spark, root, spec).collect())
     assert got == want
+
+
+def test_topic_landing(spark, root):
+    from wayfarer.streaming import topics as topic_streams
+
+    cols = load(root, "export_columns")
+    cols = cols[cols.table_name == "kcbq_topic"].drop_duplicates("column_name").sort_values("ordinal")
+    kinds = {-5: schemas.T.LongType(), 8: schemas.T.DoubleType(), 12: schemas.T.StringType()}
+    fields = [(r.column_name, kinds[r.sql_type]) for r in cols.itertuples(index=False)]
+    names = [n for n, _ in fields]
+    want = Counter()
+    records = load(root, "sync_topic")
+    for row in records[records.topic == "kcbq-topic"].itertuples(index=False):
+        obj = parse(row.msg_value)
+        if obj is None or any(k not in names for k in obj):
+            continue
+        rec, fits = typed(obj, fields, truncate=())
+        if fits:
+            day = row.ts.tz_convert("UTC").date()
+            want[norm((*[rec[n] for n in names], day))] += 1
+    declared = schemas.declared_schema(spark.read.parquet(os.path.join(root, "export_columns.parquet")), "kcbq_topic")
+    outbound = spark.read.parquet(os.path.join(root, "sync_topic.parquet")).where("topic = 'kcbq-topic'")
+    got = spark_rows(topic_streams.accepted_rows(topic_streams.landing_check(outbound, declared)))
+    assert got == want
