@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wayfarer import schemas
 from wayfarer.functions.dates import format_tagged_dates
@@ -39,3 +40,34 @@ SELECT export_id, max(run_date) AS run_date,
        arg_max(status, run_date) AS status, arg_max(modified_ms, run_date) AS modified_ms
 FROM dated_exports GROUP BY export_id
 """
+
+
+def export_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per exported row, each snapshot day whose status or modified_ms differs from its previous day's.
+
+    The first day an export appears counts as a change. Copies within a day are
+    one state. The window runs per export over its few snapshot days.
+    """
+    days = exports(spark, root).groupBy("export_id", "run_date").agg(
+        F.max_by(F.struct("status", "modified_ms"), F.col("run_date")).alias("s"))
+    ordered = Window.partitionBy("export_id").orderBy("run_date")
+    prev = F.lag("s").over(ordered)
+    changed = days.withColumn("prev", prev).where(F.col("prev").isNull() | (F.col("prev") != F.col("s")))
+    return changed.select("export_id", "run_date", F.col("s.status").alias("status"),
+                          F.col("s.modified_ms").alias("modified_ms"),
+                          F.col("prev.status").alias("previous_status"))
+
+
+EXPORT_STATUS_CHANGES_SQL = """
+WITH days AS (
+  SELECT export_id, run_date, any_value(status) AS status, any_value(modified_ms) AS modified_ms
+  FROM dated_exports GROUP BY export_id, run_date
+), lagged AS (
+  SELECT *, lag(status) OVER (PARTITION BY export_id ORDER BY run_date) AS previous_status,
+            lag(modified_ms) OVER (PARTITION BY export_id ORDER BY run_date) AS previous_modified,
+            row_number() OVER (PARTITION BY export_id ORDER BY run_date) AS n
+  FROM days
+)
+SELECT export_id, run_date, status, modified_ms, previous_status FROM lagged
+WHERE n = 1 OR status IS DISTINCT FROM previous_status OR modified_ms IS DISTINCT FROM previous_modified
+"""
