@@ -161,3 +161,19 @@ def test_files_with_different_tags_are_formatted_by_their_own(spark, folder, dat
     tables.create_table(spark, f"{database}.mixed", spark.createDataFrame([], "k long, created string").schema)
     out = jobs.avro_to_table(spark, f"{folder}/mixed", f"{database}.mixed")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "2021.01.01 00:00:00 +0000"), (2, "5")]
+
+
+def test_daily_landing_refuses_and_replays_once(spark, database):
+    target = f"{database}.landing"
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, excess string")
+    with pytest.raises(tables.TableWriteError):
+        sync.land_daily(rows, target, F.lit("2025-06-01").cast("date"))
+    tables.create_table(spark, target, spark.createDataFrame([], "id long, excess string, ingest_date date").schema,
+                        ["ingest_date"])
+    with pytest.raises(sync.UnknownFieldError):
+        sync.land_daily(rows.withColumn("modified", F.lit(1)), target, F.lit("2025-06-01").cast("date"))
+    land = sync.sync_lander(spark, target, [("default", {"excess": "default"})], F.lit("2025-06-01").cast("date"))
+    land(rows, 1, None, 2)
+    land(rows, 1, None, 2)  # a replayed range lands nothing new
+    got = sorted((r.id, r.excess, str(r.ingest_date)) for r in spark.table(target).collect())
+    assert got == [(1, "a", "2025-06-01"), (2, "default", "2025-06-01")]
