@@ -177,3 +177,28 @@ def test_daily_landing_refuses_and_replays_once(spark, database):
     land(rows, 1, None, 2)  # a replayed range lands nothing new
     got = sorted((r.id, r.excess, str(r.ingest_date)) for r in spark.table(target).collect())
     assert got == [(1, "a", "2025-06-01"), (2, "default", "2025-06-01")]
+
+
+def test_topic_publish_replay_replaces_its_poll(spark, folder):
+    # made-up search rows for the test
+    rows = spark.createDataFrame([(1, "x"), (2, None)], "id long, v string")
+    publish = sync.topic_lander(f"{folder}/topics", "in-test", ["id", "v"])
+    publish(rows, 1, None, 2)
+    publish(rows, 1, None, 2)
+    got = sorted((r.key, r.value) for r in sync.read_published(spark, f"{folder}/topics", "in-test").collect())
+    assert got == [("1", '{"id":1,"v":"x"}'), ("2", '{"id":2,"v":null}')]
+
+
+def test_rollup_appends_nothing_without_points(spark, database):
+    from wayfarer.operators import metrics
+
+    table = f"{database}.peaks"
+    empty = spark.createDataFrame([], "metric string, resource_type string, series_id string, ts timestamp, "
+                                      "value double")
+    assert jobs.metric_rollup_to_table(spark, empty, table).count() == 0
+    assert not tables.table_exists(spark, table)
+    import datetime as dt
+    pts = spark.createDataFrame([(metrics.WRITE_COUNTER, "job_run", "a", dt.datetime(2025, 6, 1, 12), 5.0)],
+                                empty.schema)
+    assert [r.value for r in jobs.metric_rollup_to_table(spark, pts, table).collect()] == [5.0]
+    assert spark.table(table).count() == 1
