@@ -57,3 +57,14 @@ def test_no_python_in_plan(spark, sf0001, query):
     text = plan(query(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+@pytest.mark.parametrize("query", [
+    message_queries.batch_location_enrich, message_queries.stream_enrich_violations,
+    message_queries.windowed_cogroup, message_queries.message_payload_validation, topic_queries.json_rule_chain,
+])
+def test_typed_json_is_not_copied_into_filters(spark, sf0001, query):
+    # without the fence the optimizer copied the parse into every predicate and the plan grew without bound
+    optimized = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(optimized) < 60_000
+    assert optimized.count("from_json(") <= 4
