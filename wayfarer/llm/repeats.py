@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with a smaller doc_id.
 
 1. Of identical texts only the first is searched; the others go whole.
-2. Each string has an anchor, the smallest hash of the 16-byte strings in it. Equal strings have equal
+2. Each string has an anchor, the smallest hash of the 24-byte strings in it. Equal strings have equal
    anchors, so only strings whose anchor occurs in several texts can repeat.
 3. Neighbouring strings with the same such anchor form a piece of text. Equal pieces are merged, keeping
    the first owner, and pieces with the same anchor meet in one partition. There suffix arrays of a few
@@ -17,8 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.batches import slices
@@ -28,7 +29,7 @@ from wayfarer.llm.words import mixed
 from wayfarer.sources.tables import read_table
 
 #: Bytes of an anchor.
-GRAM = 16
+GRAM = 24
 TEXT_RUN = 4_000_000
 #: Bytes of text under one suffix array.
 SHARD = 2_000_000
@@ -39,8 +40,8 @@ def anchors(text: bytes, length: int) -> np.ndarray:
     n = len(text) - GRAM + 1
     if len(text) < length:
         return np.zeros(0, np.uint64)
-    halves = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    least = mixed(mixed(halves[:n]) + halves[8:])
+    thirds = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    least = mixed(mixed(mixed(thirds[:n]) + thirds[8 : n + 8]) + thirds[16:])
     width, span = 1, length - GRAM + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -48,27 +49,33 @@ def anchors(text: bytes, length: int) -> np.ndarray:
     return np.minimum(least[: len(text) - length + 1], least[span - width :]) >> np.uint64(1)
 
 
+def _codes(anchor: np.ndarray, parts: int) -> np.ndarray:
+    """An anchor's part, and below it 32 of its bits; the few anchors that agree in these only cost time."""
+    anchor = anchor.astype(np.int64)
+    return ((anchor >> 32) % parts << 32) | (anchor & 0xFFFFFFFF)
+
+
 def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """(text_key, anchor) of anchors that occur in texts with different keys."""
+    """(text_key, code) of anchors that occur in texts with different keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, TEXT_RUN):
             texts = dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
             found = [np.unique(anchors(t, length)) for t in texts.values()]
             owner = np.repeat(np.array(list(texts), np.int64), list(map(len, found)))
-            anchor = np.concatenate(found).astype(np.int64)
-            order = np.argsort(mixed(anchor.view(np.uint64)) % np.uint64(parts), kind="stable")
-            part = (mixed(anchor.view(np.uint64)) % np.uint64(parts)).astype(np.int64)[order]
-            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            code = _codes(np.concatenate(found), parts)
+            order = np.argsort(code >> 32, kind="stable")
+            part, begins = (code >> 32)[order], np.flatnonzero(np.diff((code >> 32)[order], prepend=-1))
             cut = lambda x: pa.array([c.tobytes() for c in np.split(x[order], begins[1:])] if len(part) else [], pa.binary())
-            yield pa.record_batch([pa.array(part[begins], pa.int32()), cut(owner), cut(anchor)], ["part", "owners", "anchors"])
+            yield pa.record_batch([pa.array(part[begins], pa.int32()), cut(owner), cut(code.astype(np.uint32))], ["part", "owners", "codes"])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[], []]
+        owners, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows in batches:
-            for column, arrays in zip(rows.columns[1:], held):
-                arrays += [np.frombuffer(x, np.int64) for x in column.to_pylist()]
-        owner, anchor = (np.concatenate([np.zeros(0, np.int64), *arrays]) for arrays in held)
+            for part, owner, code in zip(*(c.to_pylist() for c in rows.columns)):
+                owners.append(np.frombuffer(owner, np.int64))
+                codes.append(np.frombuffer(code, np.uint32) | np.int64(part << 32))
+        owner, anchor = np.concatenate(owners), np.concatenate(codes)
         order = np.lexsort((owner, anchor))
         owner, anchor = owner[order], anchor[order]
         begins = np.diff(anchor, prepend=-1) != 0
@@ -77,13 +84,13 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
         several = np.bincount(group[owner != first[group]], minlength=len(first)) > 0 if len(first) else np.zeros(0, bool)
         keep = several[group] & (begins | (np.diff(owner, prepend=0) != 0))
         for at in range(0, int(keep.sum()), 100_000):
-            yield pa.record_batch([pa.array(x[keep][at : at + 100_000]) for x in (owner, anchor)], ["text_key", "anchor"])
+            yield pa.record_batch([pa.array(x[keep][at : at + 100_000]) for x in (owner, anchor)], ["text_key", "code"])
 
-    found = texts.select("text_key", "bytes").mapInArrow(find, "part int, owners binary, anchors binary")
-    return found.repartition(parts, "part").mapInArrow(share, "text_key long, anchor long")
+    found = texts.select("text_key", "bytes").mapInArrow(find, "part int, owners binary, codes binary")
+    return found.repartition(parts, "part").mapInArrow(share, "text_key long, code long")
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
+def _pieces(texts: DataFrame, length: int, parts: int) -> DataFrame:
     """Pieces (doc_id, start, anchor, piece_key, piece) of texts that come with their shared anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +100,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
                 own = anchors(text, length).astype(np.int64)
                 begins = np.flatnonzero(np.diff(own, prepend=-1))
                 ends = np.append(begins[1:], len(own)) + length - 1
-                for i in np.flatnonzero(np.isin(own[begins], np.array(shared, np.int64))):
+                for i in np.flatnonzero(np.isin(_codes(own[begins], parts), np.array(shared, np.int64))):
                     piece = text[begins[i] : ends[i]]
                     out.append((doc_id, int(begins[i]), int(own[begins[i]]), xxhash.xxh3_64_intdigest(piece) >> 1, piece))
             kinds = [pa.int64()] * 4 + [pa.binary()]
@@ -104,25 +111,39 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _first_owners(pieces: DataFrame, length: int, parts: int) -> DataFrame:
-    """(anchor, piece_key, owners): for each string of a piece the smallest doc_id that has it."""
+    """(anchor, piece_key, owners): for each string of a piece the smallest doc_id that has it.
+
+    Pieces of which no document loses anything are left out. A piece that is the only one with its anchor
+    holds strings that occur nowhere else, so its first owner is theirs and no suffix array is needed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, keys = [], []
+        def listed(rows: pa.RecordBatch, owners: list[np.ndarray]) -> pa.RecordBatch:
+            lost = [i for i, (o, last) in enumerate(zip(owners, rows.column("last").to_pylist())) if o.min() < last]
+            keys = [rows.column(c).take(pa.array(lost, pa.int64())) for c in ("anchor", "piece_key")]
+            return pa.record_batch([*keys, pa.array([owners[i].astype(np.int64).tobytes() for i in lost], pa.binary())], ["anchor", "piece_key", "owners"])
+
+        shards: list[tuple[pa.RecordBatch, Shard]] = []
         for rows in slices(batches, SHARD, "piece"):
-            shards.append(Shard(rows.column("piece").to_pylist(), rows.column("owner").to_numpy(), length))
-            keys.append((rows.column("anchor"), rows.column("piece_key")))
-            for earlier in shards[:-1]:
-                earlier.merge(shards[-1])
-        for shard in reversed(shards):  # what a later shard knew by then reaches all
-            for other in shards:
+            only = rows.filter(pc.equal(rows.column("alike"), 1))
+            sizes = pc.binary_length(only.column("piece")).to_pylist()
+            yield listed(only, [np.full(n - length + 1, o) for n, o in zip(sizes, only.column("owner").to_pylist())])
+            rows = rows.filter(pc.greater(rows.column("alike"), 1))
+            if rows.num_rows:
+                shard = Shard(rows.column("piece").to_pylist(), rows.column("owner").to_numpy(), length)
+                for _, earlier in shards:
+                    earlier.merge(shard)
+                shards.append((rows.drop_columns(["piece"]), shard))
+        for _, shard in reversed(shards):  # what a later shard knew by then reaches all
+            for _, other in shards:
                 if other is not shard:
                     other.merge(shard)
-        for shard, (anchor, key) in zip(shards, keys):
-            owners = [o.astype(np.int64).tobytes() for o in shard.owners()]
-            yield pa.record_batch([anchor, key, pa.array(owners, pa.binary())], ["anchor", "piece_key", "owners"])
+        for rows, shard in shards:
+            yield listed(rows, shard.owners())
 
-    merged = pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("owner"))
-    return merged.repartition(parts, "anchor").mapInArrow(run, "anchor long, piece_key long, owners binary")
+    merged = pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    merged = merged.repartition(parts, "anchor").withColumn("alike", F.count("*").over(Window.partitionBy("anchor")))
+    return merged.where("alike > 1 or owner < last").mapInArrow(run, "anchor long, piece_key long, owners binary")
 
 
 def _cut_texts(found: DataFrame, length: int) -> DataFrame:
@@ -161,14 +182,14 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     slim = staged(rows.select("doc_id", "text_key", F.octet_length("bytes").cast("long").alias("n_bytes"), F.sha2("bytes", 256).alias("sha256")), "texts")
     first = slim.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
 
-    shared = _shared_anchors(rows.where("doc_id is not null"), length, parts).groupBy("text_key").agg(F.collect_list("anchor").alias("shared"))
-    wanted = shared.join(first, "text_key").select(F.col("first_id").alias("doc_id"), "shared")
+    shared = staged(_shared_anchors(rows.where("doc_id is not null"), length, parts), "shared")
+    wanted = shared.groupBy("text_key").agg(F.collect_list("code").alias("shared")).join(first, "text_key").select(F.col("first_id").alias("doc_id"), "shared")
     texts = staged(rows.select("doc_id", "bytes").join(wanted, "doc_id"), "repeating")
-    pieces = staged(_pieces(texts, length), "pieces")
-    owners = _first_owners(pieces, length, parts)
+    pieces = staged(_pieces(texts, length, parts), "pieces")
+    owners = staged(_first_owners(pieces, length, parts), "owners")
     hits = pieces.select("doc_id", "start", "anchor", "piece_key").join(owners, ["anchor", "piece_key"])
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "owners")).alias("pieces"))
-    cut = _cut_texts(texts.select("doc_id", "bytes").join(hits, "doc_id"), length)
+    cut = staged(_cut_texts(texts.select("doc_id", "bytes").join(hits, "doc_id"), length), "cut")
 
     whole = (F.col("doc_id") > F.col("first_id")) & (F.col("n_bytes") >= length)
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("end")))

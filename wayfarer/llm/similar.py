@@ -4,9 +4,10 @@
 2. Two sets that similar share one of the first fifth of their n-grams, rarest first. Sets that share
    such a key and whose sizes chain together get an edge to the first of them; components of these
    edges hold every similar pair, and mostly little else.
-3. Each component is cut into tiles. There sets meet only sets of similar size; the bits in which two
-   hashed bitmaps differ bound their overlap from above, and only pairs within the bound are
-   intersected, until the set has joined every class it belongs to.
+3. In a tile, sets meet only sets of similar size. The bits in which two hashed bitmaps differ bound
+   their overlap from above. Tiles of bitmaps alone first split the components further; then tiles
+   with the sorted n-grams intersect the pairs within the bound, until a set has joined every class it
+   belongs to.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.batches import slices
@@ -41,22 +42,36 @@ def _set_id(found: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """One bit or two for each n-gram, set where an odd number of them hash to it; as 64-bit words."""
+    bits = max(64, 1 << len(found).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
+def _folded(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps at the width of the narrowest: halves of a wider one are added up, bit by bit without carry."""
+    width = min(map(len, maps))
+    return np.stack([np.bitwise_xor.reduce(m.reshape(-1, width), axis=0) for m in maps])
+
+
 def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """A row (doc_id, n_shingles, set_id) per document, and rows (part, cells) with each task's counts."""
+    """A row (doc_id, n_shingles, set_id, bitmap) per document, and rows (part, cells) with each task's counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, cells = WordHashes(), np.zeros(CELLS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_id", "part", "cells"]
+        names = ["doc_id", "n_shingles", "set_id", "bitmap", "part", "cells"]
         for rows in slices(batches, TEXT_RUN):
             found = [shingles(t, n, hashes) for t in rows.column(1).to_pylist()]
             cells += np.bincount((np.concatenate(found) >> np.uint64(44)).astype(np.int64), minlength=CELLS).astype(np.uint32)
             empty = [pa.nulls(len(found), k) for k in (pa.int32(), pa.binary())]
-            yield pa.record_batch([rows.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64()), *empty], names)
+            yield pa.record_batch([rows.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64()),
+                                   pa.array([bitmap(f).tobytes() for f in found]), *empty], names)
         if cells.any():
-            empty = [pa.nulls(PARTS, pa.int64())] * 3
+            empty = [*[pa.nulls(PARTS, pa.int64())] * 3, pa.nulls(PARTS, pa.binary())]
             yield pa.record_batch([*empty, pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(cells, PARTS)])], names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, part int, cells binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, bitmap binary, part int, cells binary")
 
 
 def _levels(counts: DataFrame) -> np.ndarray:
@@ -99,11 +114,9 @@ def _chained(key: np.ndarray, low: np.ndarray, high: np.ndarray, sets: np.ndarra
 def _coarse_edges(docs: DataFrame, n: int, levels: np.ndarray) -> DataFrame:
     """Edges (a, b) between sets that share a rare n-gram and are linked by their sizes."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # one byte for each of the fixed number of cells
-    names = ["key", "low", "high", "a", "b"]
 
-    def table(key, low, high, a, b) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, k) if c is not None else pa.nulls(len(a), k) for c, k in zip((key, low, high, a, b), kinds)], names)
+    def table(key: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c.astype(np.int64)) for c in (key, sizes, first)], ["key", "sizes", "a"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -127,54 +140,49 @@ def _coarse_edges(docs: DataFrame, n: int, levels: np.ndarray) -> DataFrame:
             key, size, owner = key[order], size[order], owner[order]
             first, high, run = _chained(key, size, size, owner)
             inner = np.unique(np.column_stack([owner, owner[first][run]])[owner != owner[first][run]], axis=0)
-            yield table(None, None, None, inner[:, 0], inner[:, 1])
-            yield table(key[first], size[first], high, owner[first], None if not len(first) else np.full(len(first), -1))
+            yield table(inner[:, 1], np.full(len(inner), -1), inner[:, 0])  # an edge that is already known
+            yield table(key[first], (size[first] << 32) | high, owner[first])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # the open run: key, low, high, first set
+        rest = [np.zeros(0, np.int64)] * 4  # the open run: key, smallest size, largest size, first set
         for rows in batches:
-            columns = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in rows.columns]
-            if rest is not None:
-                columns = [np.concatenate([[r], c]) for r, c in zip(rest, columns)]
-            key, low, high, owner = columns
-            first, reach, run = _chained(key, low, high, owner)
-            leader = owner[first][run]
-            pairs = np.unique(np.column_stack([owner, leader])[owner != leader], axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            if len(first):
-                rest = key[first[-1]], low[first[-1]], reach[-1], owner[first[-1]]
-
-    found = docs.select("text").mapInArrow(keys, "key long, low int, high int, a long, b long")
-    found = staged(found, "keys")
-    runs = found.where("key is not null").select("key", "low", "high", "a").repartition("key").sortWithinPartitions("key", "low")
-    return found.where("key is null").select("a", "b").union(runs.mapInArrow(link, "a long, b long"))
-
-
-def similar_classes(sets: list[np.ndarray], classes: np.ndarray) -> np.ndarray:
-    """Merges the given classes of sets that are linked; returns the class of each set.
+            key, sizes, owner = (c.to_numpy() for c in rows.columns)
+            known = sizes < 0
+            yield pa.record_batch([pa.array(owner[known]), pa.array(key[known])], ["a", "b"])
+            columns = (x[~known] for x in (key, sizes >> 32, sizes & 0xFFFFFFFF, owner))
+            key, low, high, owner = (np.concatenate(x) for x in zip(rest, columns))
+            if len(key):
+                first, reach, run = _chained(key, low, high, owner)
+                leader = owner[first][run]
+                pairs = np.unique(np.column_stack([owner, leader])[owner != leader], axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                rest = [x[-1:] for x in (key[first], low[first], reach, owner[first])]
+
+    found = docs.select("text").mapInArrow(keys, "key long, sizes long, a long")
+    return found.repartition("key").sortWithinPartitions("key", "sizes").mapInArrow(link, "a long, b long")
+
+
+def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarray, sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """Merges the given classes of sets that are linked, or that may be by their bitmaps if `sets` is missing.
 
     Sets are taken by size, each against the smaller ones that it may be linked with and that are in other
     classes, the closest bitmap first.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    size = np.array([len(sets[i]) for i in order], np.int64)
-    label = classes[order].copy()
-    bits = max(64, 1 << int(np.median(size)).bit_length())
-    maps = np.stack([
-        np.packbits((np.bincount((sets[i] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).view(np.uint64) for i in order
-    ])
+    order = np.argsort(size, kind="stable")
+    size, label, words = size[order].astype(np.int64), classes[order].copy(), _folded(maps)[order]
     for i in range(1, len(order)):
         low = int(np.searchsorted(size[:i], -(-80 * size[i] // 100)))
         near = low + np.flatnonzero(label[low:i] != label[i])
         if not len(near):
             continue
-        apart = np.bitwise_count(maps[near] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        apart = np.bitwise_count(words[near] ^ words[i]).sum(axis=1, dtype=np.int64)
         most = (size[near] + size[i] - apart) // 2
         fits = 100 * most >= 80 * (size[near] + size[i] - most)
         for j in near[fits][np.argsort(apart[fits], kind="stable")]:
             if label[j] != label[i]:
-                both = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
-                if 100 * both >= 80 * (size[i] + size[j] - both):
+                if sets is not None:
+                    both = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if sets is None or 100 * both >= 80 * (size[i] + size[j] - both):
                     label[label == max(label[i], label[j])] = min(label[i], label[j])
     out = np.empty_like(label)
     out[order] = label
@@ -186,13 +194,25 @@ def _tile_links(rows: DataFrame) -> DataFrame:
 
     def run(tile: pa.Table) -> pa.Table:
         ids, first = np.unique(tile["set_id"].to_numpy(), return_index=True)
-        blobs, classes = tile["shingles"], tile["class"].to_numpy()
-        found = similar_classes([np.frombuffer(blobs[int(i)].as_py(), np.uint64) for i in first], classes[first])
+        sets = [np.frombuffer(tile["shingles"][int(i)].as_py(), np.uint64) for i in first]
+        found = similar_classes(np.array(list(map(len, sets))), list(map(bitmap, sets)), tile["class"].to_numpy()[first], sets)
         return pa.table({"a": ids, "b": found})
 
     return rows.groupBy("coarse", "tile").applyInArrow(run, "a long, b long")
 
 
+def _split_by_bitmaps(members: DataFrame) -> DataFrame:
+    """Splits components (coarse, set_id, n, bitmap, tiles) that fit a tile into those their bitmaps allow."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        maps = [np.frombuffer(m, np.uint64) for m in tile["bitmap"].to_pylist()]
+        found = similar_classes(tile["n"].to_numpy(), maps, tile["set_id"].to_numpy())
+        return pa.table({"set_id": tile["set_id"], "coarse": pa.array(found), "n": tile["n"]})
+
+    split = members.where("tiles = 1").groupBy("coarse").applyInArrow(run, "set_id long, coarse long, n long")
+    return split.union(members.where("tiles > 1").select("set_id", "coarse", "n"))
+
+
 def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -207,13 +227,16 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = staged(_sets(docs, n), "sets")
-    rows = found.where("part is null").select("doc_id", "n_shingles", "set_id")
+    rows = found.where("part is null").select("doc_id", "n_shingles", "set_id", "bitmap")
     levels = _levels(found.where("part is not null").select("part", "cells"))
     coarse = staged(connected_components(_coarse_edges(docs, n, levels)), "coarse")
 
-    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = members.join(coarse, members["set_id"] == coarse["node"]).select("doc_id", "set_id", "n", F.col("component").alias("coarse"))
-    tiles = members.groupBy("coarse").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
+    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"))
+    members = members.join(coarse, members["set_id"] == coarse["node"]).withColumnRenamed("component", "coarse")
+    tiles = F.ceil(F.sum("n").over(Window.partitionBy("coarse")) / TILE).cast("int")
+    split = staged(_split_by_bitmaps(members.select("coarse", "set_id", "n", "bitmap", tiles.alias("tiles"))), "split")
+    groups = split.groupBy("coarse").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count("*").alias("sets"))
+    split = split.join(groups.where("sets > 1"), "coarse").join(members.select("set_id", "doc_id"), "set_id")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -221,7 +244,7 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
             sets = [shingles(t, n, hashes) for t in rows.column(3).to_pylist()]
             yield pa.record_batch([*rows.columns[:3], pa.array([s.tobytes() for s in sets], pa.binary())], ["coarse", "tiles", "set_id", "shingles"])
 
-    texts = docs.join(members.join(tiles, "coarse"), "doc_id").select("coarse", "tiles", "set_id", "text")
+    texts = docs.join(split.select("doc_id", "coarse", "tiles", "set_id"), "doc_id").select("coarse", "tiles", "set_id", "text")
     sets = staged(texts.mapInArrow(arrays, "coarse long, tiles int, set_id long, shingles binary"), "arrays")
     everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int").alias("tile")

@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import checkpoint_root
 
+#: Setting under which a query's shuffle files go when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Writes rows once as Parquet under `spark.checkpoint.dir` and returns them read back.
 
-    Later steps then neither recompute them nor depend on executors that are lost meanwhile.
+    Later steps then neither recompute them nor depend on executors that are lost meanwhile, and Spark
+    may drop the shuffle files of the write as soon as it is over.
     """
-    path = f"{checkpoint_root(rows.sparkSession)}/wayfarer-llm/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{checkpoint_root(spark)}/wayfarer-llm/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
