@@ -88,8 +88,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self._evidence(self.lines, texts) + self.offset, -30, 30)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> QualityModel:
-    """Learns from at most `most` labelled documents; a table without labels gives a model of even scores."""
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2000) -> QualityModel:
+    """Learns from at most `most` documents of each label; a table without labels gives a model of even scores."""
     sample = training_sample(docs, labels, "quality", 4, 2, most)
     return QualityModel.fit(sample["text"].tolist(), sample["label"].to_numpy(np.float64))
 

@@ -118,16 +118,20 @@ def _first_owners(pieces: DataFrame, length: int, parts: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def listed(rows: pa.RecordBatch, owners: list[np.ndarray]) -> pa.RecordBatch:
-            lost = [i for i, (o, last) in enumerate(zip(owners, rows.column("last").to_pylist())) if o.min() < last]
+        def listed(rows: pa.RecordBatch, owners: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+            ends = np.cumsum(sizes)
+            least = np.minimum.reduceat(owners, ends - sizes) if len(sizes) else owners
+            lost = np.flatnonzero(least < rows.column("last").to_numpy())
+            data = owners.astype(np.int64).tobytes()
+            blobs = [data[8 * a : 8 * b] for a, b in zip((ends - sizes)[lost].tolist(), ends[lost].tolist())]
             keys = [rows.column(c).take(pa.array(lost, pa.int64())) for c in ("anchor", "piece_key")]
-            return pa.record_batch([*keys, pa.array([owners[i].astype(np.int64).tobytes() for i in lost], pa.binary())], ["anchor", "piece_key", "owners"])
+            return pa.record_batch([*keys, pa.array(blobs, pa.binary())], ["anchor", "piece_key", "owners"])
 
         shards: list[tuple[pa.RecordBatch, Shard]] = []
         for rows in slices(batches, SHARD, "piece"):
             only = rows.filter(pc.equal(rows.column("alike"), 1))
-            sizes = pc.binary_length(only.column("piece")).to_pylist()
-            yield listed(only, [np.full(n - length + 1, o) for n, o in zip(sizes, only.column("owner").to_pylist())])
+            sizes = pc.binary_length(only.column("piece")).to_numpy(zero_copy_only=False).astype(np.int64) - length + 1
+            yield listed(only, np.repeat(only.column("owner").to_numpy(), sizes), sizes)
             rows = rows.filter(pc.greater(rows.column("alike"), 1))
             if rows.num_rows:
                 shard = Shard(rows.column("piece").to_pylist(), rows.column("owner").to_numpy(), length)
@@ -139,7 +143,7 @@ def _first_owners(pieces: DataFrame, length: int, parts: int) -> DataFrame:
                 if other is not shard:
                     other.merge(shard)
         for rows, shard in shards:
-            yield listed(rows, shard.owners())
+            yield listed(rows, shard.owners(), shard.sizes)
 
     merged = pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     merged = merged.repartition(parts, "anchor").withColumn("alike", F.count("*").over(Window.partitionBy("anchor")))
@@ -153,11 +157,10 @@ def _cut_texts(found: DataFrame, length: int) -> DataFrame:
         for rows in slices(batches, TEXT_RUN, "bytes"):
             spans, digests = [], []
             for doc_id, text, pieces in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "bytes", "pieces"))):
-                change = np.zeros(len(text) + 1, np.int64)
-                for piece in pieces:
-                    starts = piece["start"] + np.flatnonzero(np.frombuffer(piece["owners"], np.int64) < doc_id)
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + length, -1)
+                sizes = np.array([len(p["owners"]) // 8 for p in pieces])
+                places = np.arange(sizes.sum()) + np.repeat(np.array([p["start"] for p in pieces]) - np.cumsum(sizes) + sizes, sizes)
+                starts = places[np.frombuffer(b"".join([p["owners"] for p in pieces]), np.int64) < doc_id]
+                change = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + length, minlength=len(text) + 1)
                 gone = np.cumsum(change) > 0
                 edges = np.flatnonzero(np.diff(gone, prepend=False))
                 spans.append([{"first": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])

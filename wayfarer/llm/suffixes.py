@@ -97,7 +97,7 @@ class Shard:
         self.strings = view[suffix[begins]]
         self._group = np.full(len(text), -1)
         self._group[suffix] = np.cumsum(np.diff(group, prepend=-1) != 0) - 1
-        self._cuts, self._starts = np.cumsum(sizes - length + 1)[:-1], starts
+        self.sizes, self._starts = sizes - length + 1, starts
 
     def merge(self, other: Shard) -> None:
         """Gives strings that both shards hold their smaller owner, found by binary search."""
@@ -106,6 +106,6 @@ class Shard:
         least = np.minimum(self.owner[both], other.owner[at[both]])
         self.owner[both], other.owner[at[both]] = least, least
 
-    def owners(self) -> list[np.ndarray]:
-        """For each piece, the smallest owner of each of its strings."""
-        return np.split(self.owner[self._group[self._starts]], self._cuts)
+    def owners(self) -> np.ndarray:
+        """The smallest owner of each string, piece by piece; `sizes` has the number of each piece's strings."""
+        return self.owner[self._group[self._starts]]

@@ -21,11 +21,12 @@ class WordEncoder:
     are encoded anew each time; when that happened for twice as many words as it holds, it restarts.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000) -> None:
+    def __init__(self, path: str, max_words: int = 1_200_000) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._marks = {m: self._tokenizer.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
         self._max_words = max_words
         self._restart()
 
@@ -47,12 +48,24 @@ class WordEncoder:
             self._restart()
         split = [[] if not t or _WHOLE.search(t) else ("\0" + t).replace("\n", " \n").split(" ") for t in texts]
         known = len(self._number)
-        new = list(set().union(*split).difference(self._number))
+        unseen = set().union(*split).difference(self._number)
+        # A letter never joins a full stop or comma after it, so only the word before that is encoded.
+        marked = [w for w in unseen if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+        stems = [w[:-1] for w in marked]
+        new = list(unseen.difference(marked).union(stems).difference(self._number))
         ends, store = self._ends, self._ids
         if new:
             ids, upto = self._encode_words(new)
             self._number.update(zip(new, range(known, known + len(new))))
             ends, store = np.concatenate([ends, ends[-1] + upto]), np.concatenate([store, ids])
+        if marked:
+            stem = np.fromiter(map(self._number.__getitem__, stems), np.int64, len(stems))
+            ids, size = _gathered(store, ends, stem)
+            upto = np.cumsum(size)
+            ids = np.insert(ids, upto, [self._marks[w[-1]] for w in marked])
+            self._number.update(zip(marked, range(len(ends) - 1, len(ends) - 1 + len(marked))))
+            ends, store = np.concatenate([ends, ends[-1] + upto + np.arange(1, len(marked) + 1)]), np.concatenate([store, ids])
+            new += marked
         number = self._number.__getitem__
         words = np.fromiter((n for s in split for n in map(number, s)), np.int64, sum(map(len, split)))
         if known + len(new) <= self._max_words:
@@ -61,10 +74,8 @@ class WordEncoder:
             self._passing += len(new)
             for word in new:
                 del self._number[word]
-        size = ends[words + 1] - ends[words]
-        last = np.cumsum(size)
-        ids = store[np.arange(size.sum()) + np.repeat(ends[words] - last + size, size)]
-        upto = np.concatenate([[0], last])[np.cumsum([0, *map(len, split)])]
+        ids, size = _gathered(store, ends, words)
+        upto = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, split)])]
         lengths = np.diff(upto)
         whole = [i for i, s in enumerate(split) if not s and texts[i]]
         if whole:
@@ -77,6 +88,12 @@ class WordEncoder:
         return ids, lengths
 
 
+def _gathered(store: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stored ids of numbered words one after another, and how many each has."""
+    size = ends[words + 1] - ends[words]
+    return store[np.arange(size.sum()) + np.repeat(ends[words] - np.cumsum(size) + size, size)], size
+
+
 def encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, kept for the life of the Python worker."""
     if path not in _encoders:

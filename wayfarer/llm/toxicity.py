@@ -134,8 +134,8 @@ def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
     return spans
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
-    """Learns from at most `most` labelled documents."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel:
+    """Learns from at most `most` documents of each label."""
     sample = training_sample(docs, labels, "toxic", 3, 1, most)
     return ToxicityModel.fit(sample["text"].tolist(), sample["label"].to_numpy(np.float64))
 
