@@ -141,15 +141,15 @@ def test_late_rule_is_per_message(spark):
         (4, "2025-06-01 00:01:30", "{}"),
         (5, "2025-06-01 00:01:59.999", "{}"),
     ]
-    late = windows.late_rows(_msgs(spark, rows), blocks=2).collect()
+    late = windows.late_rows(_msgs(spark, rows), bits=1).collect()
     assert sorted(r.recv_seq for r in late) == [3, 3]
 
 
 def test_prior_max_blocks_agree(spark):
-    rows = [(i, f"2025-06-01 00:{(i * 7) % 60:02d}:00", "{}") for i in range(200)]
+    rows = [(i if i < 100 else i << 40, f"2025-06-01 00:{(i * 7) % 60:02d}:00", "{}") for i in range(200)]
     df = _msgs(spark, rows)
-    one = {r.recv_seq: r.prior_ts for r in windows.prior_max(df, blocks=1).collect()}
-    many = {r.recv_seq: r.prior_ts for r in windows.prior_max(df, blocks=16).collect()}
+    one = {r.recv_seq: r.prior_ts for r in windows.prior_max(df, bits=20).collect()}
+    many = {r.recv_seq: r.prior_ts for r in windows.prior_max(df, bits=3).collect()}
     assert one == many
 
 
@@ -211,20 +211,19 @@ def test_payload_validation_reasons(spark):
     assert got == {1: None, 2: "not_json", 3: "no_id", 4: "bad_id", 5: "bad_type", 6: "bad_type", 7: None}
 
 
-@pytest.mark.parametrize("cap", [1, 10])
-def test_narrowed_lookup_keeps_exact_keys(spark, cap):
+def test_narrowed_lookup_keeps_exact_keys(spark):
     lookup = spark.createDataFrame([(i, i * 10) for i in range(20)] + [(3, 31)], "id long, v long")
     ids = spark.createDataFrame([(3,), (3,), (7,), (None,)], "id long")
-    got = sorted(tuple(r) for r in enrich.narrowed_lookup(lookup, ids, cap=cap).collect())
+    got = sorted(tuple(r) for r in enrich.narrowed_lookup(lookup, ids).collect())
     assert got == [(3, 30), (3, 31), (7, 70)]
 
 
-def test_narrowed_lookup_pushes_in_list(spark, tmp_path):
+def test_narrowed_lookup_pushes_the_range(spark, tmp_path):
     spark.range(100).withColumnRenamed("id", "k").write.parquet(str(tmp_path / "lk"))
     lookup = spark.read.parquet(str(tmp_path / "lk"))
     ids = spark.createDataFrame([(5,), (9,)], "k long")
     plan = enrich.narrowed_lookup(lookup, ids, key="k")._jdf.queryExecution().executedPlan().toString()
-    assert "In(k" in plan
+    assert "GreaterThanOrEqual(k,5)" in plan and "LessThanOrEqual(k,9)" in plan
 
 
 def test_row_map_column_and_pandas_forms(spark):
@@ -251,3 +250,41 @@ def test_limit_rows_ordered_and_unordered(spark):
     assert limit_rows(df, 5).count() == 5
     assert [r.id for r in limit_rows(df, 5, ["id"]).collect()] == [0, 0, 0, 0, 0]
     assert limit_rows(df.limit(3), 5).count() == 3
+
+
+# Made-up payloads that a lenient parser takes for objects.
+NOT_OBJECTS = [
+    '{"id":7} trailing', '{"id":7}{"id":8}', "{'id':7}", '{"id":7,"orig_destination_distance":NaN}',
+    '{"id":7},"w":1', '{"id":7}}', '{"id":7},"v":{"id":8}', '[{"id":7}]', '{"id":7', "", "7",
+]
+
+
+@pytest.mark.parametrize("payload", NOT_OBJECTS)
+def test_text_that_is_not_one_json_object(spark, payload):
+    msgs = _msgs(spark, [(1, "2025-06-01 00:00:10", payload)])
+    assert [r.reason for r in mq.parse_records(msgs).collect()] == ["not_json"]
+    row = msgs.select(jf.parse_object("payload").isNull().alias("a"), jf.object_map("payload").isNull().alias("b")).first()
+    assert (row.a, row.b) == (True, True)
+
+
+def test_ids_with_long_fractions_are_cut_not_rounded(spark):
+    rows = [(1, '{"id":7.9999999999999999999}'), (2, '{"id":-7.9}'), (3, ' {"id":12} ')]
+    msgs = _msgs(spark, [(i, "2025-06-01 00:00:10", p) for i, p in rows])
+    assert {r.recv_seq: r.id for r in enrich.key_messages(msgs).collect()} == {1: 7, 2: -7, 3: 12}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_conform_refuses_inexact_values(spark, ansi):
+    from pyspark.sql import types as T
+    from wayfarer.plans.search_queries import conform
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        target = T.StructType([T.StructField("a", T.IntegerType())])
+        assert [r.a for r in conform(spark.createDataFrame([(2.0,), (None,)], "a double"), target).collect()] == [2, None]
+        for rows, kind in (([(1.5,)], "double"), ([("x",)], "string"), ([(1 << 40,)], "long")):
+            with pytest.raises(Exception, match="no exact int"):
+                conform(spark.createDataFrame(rows, f"a {kind}"), target).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

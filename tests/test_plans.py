@@ -45,7 +45,7 @@ def test_lookup_ids_pushed_to_jdbc(spark):
     lookup = spark.read.format("jdbc").options(**db.options()).option("dbtable", "LK").load()
     ids = spark.createDataFrame([(3,), (4,)], "id long")
     text = plan(enrich.narrowed_lookup(lookup, ids))
-    assert "PushedFilters: [*In(id, [3,4])" in text or "In(id" in text
+    assert "GreaterThanOrEqual(id,3)" in text and "LessThanOrEqual(id,4)" in text
 
 
 @pytest.mark.parametrize("query", [

@@ -15,6 +15,7 @@ from wayfarer.plans import jobs, sync
 from wayfarer.sinks import tables
 from wayfarer.sinks.avro import write_avro
 from wayfarer.sinks.jdbc import ColumnMismatchError, insert_rows
+from wayfarer.sources.jdbc import table_schema
 from wayfarer.sinks.metrics import counted_write
 from wayfarer.sources.avro import read_avro_declared, read_avro_embedded, tags_of
 from wayfarer.sources.jdbc import JdbcSettings, read_query, select_sql
@@ -123,6 +124,9 @@ def test_positional_insert(spark, derby):
     assert sorted((tuple(r) for r in got), key=str) == sorted([(1, "x"), (None, None)], key=str)
     with pytest.raises(ColumnMismatchError):
         insert_rows(spark.createDataFrame([(1,)], "p long"), derby, "T")
+    with pytest.raises(ColumnMismatchError):
+        names = table_schema(spark, derby, "T").fieldNames()[::-1]
+        insert_rows(spark.createDataFrame([("x", "y")], names), derby, "T")
 
 
 def test_incremental_polls_read_each_row_once(spark, derby, folder):
@@ -173,10 +177,13 @@ def test_daily_landing_refuses_and_replays_once(spark, database):
     with pytest.raises(sync.UnknownFieldError):
         sync.land_daily(rows.withColumn("modified", F.lit(1)), target, F.lit("2025-06-01").cast("date"))
     land = sync.sync_lander(spark, target, [("default", {"excess": "default"})], F.lit("2025-06-01").cast("date"))
-    land(rows, 1, None, 2)
-    land(rows, 1, None, 2)  # a replayed range lands nothing new
+    land(rows.limit(1), 1, None, 2)  # an attempt that stopped half-way
+    land.replay(rows, 1, None, 2)
+    land.replay(rows, 1, None, 2)  # nothing is missing any more
     got = sorted((r.id, r.excess, str(r.ingest_date)) for r in spark.table(target).collect())
     assert got == [(1, "a", "2025-06-01"), (2, "default", "2025-06-01")]
+    land(rows.limit(1), 2, 0, 1)  # a new range lands beside rows with its ids
+    assert spark.table(target).count() == 3
 
 
 def test_topic_publish_replay_replaces_its_poll(spark, folder):

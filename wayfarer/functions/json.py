@@ -30,22 +30,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_object(text: Column | str) -> Column:
-    """The variant of a JSON object text; null if the text is not one valid JSON object.
+_CORRUPT = "_corrupt_record"
+_STRICT = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
 
-    Invalid JSON (for instance a cut-off body), arrays and scalars give null.
+def strict_object(text: Column | str, kind: str) -> Column:
+    """A JSON object text as the DDL type ``kind``; null unless the text is one valid JSON object.
+
+    Parsers stop at the end of the first value. The text is therefore parsed as
+    the first of two fields, which are the only ones if nothing follows it.
     """
     text = _col(text)
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
-
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, f"v {kind}, end int, {_CORRUPT} string", _STRICT)
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))
+    valid = text.rlike(r"^\s*\{") & whole & parsed[_CORRUPT].isNull()
+    return F.when(valid, parsed["v"])
 
-def field(obj: Column, name: str) -> Column:
-    """The top-level field ``name`` of a variant object, as a variant (SQL null if missing)."""
-    return F.try_variant_get(obj, f"$.{_quote_path(name)}", "variant")
 
+def parse_object(text: Column | str) -> Column:
+    """The variant of a JSON object text; null if the text is not one valid JSON object.
 
-def _quote_path(name: str) -> str:
-    return name if name.isidentifier() else f"['{name}']"
+    Invalid JSON (a cut-off body, text after the object, single quotes, NaN), arrays and scalars give null.
+    """
+    return strict_object(text, "variant")
 
 
 def kind(value: Column) -> Column:
@@ -69,24 +80,6 @@ def exact_number(value: Column) -> Column:
     return F.when(is_number(value), F.try_variant_get(value, "$", _EXACT_NUMBER))
 
 
-def truncated_long(value: Column) -> Column:
-    """A JSON number's integer part, truncated toward zero, exact over the whole bigint range.
-
-    Null when the value is not a number or its integer part does not fit a bigint.
-    """
-    return exact_number(value).try_cast(T.LongType())
-
-
-
-
-
-
-
-
-
-
-
-
 def to_json_object(columns: list[str]) -> Column:
     """JSON object text of the named columns in the given order, nulls written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
@@ -94,8 +87,7 @@ def to_json_object(columns: list[str]) -> Column:
 
 def object_map(text: Column | str) -> Column:
     """A JSON object text as ``map<string, variant>`` in key order; null if not a valid object."""
-    text = _col(text)
-    return F.when(parse_object(text).isNotNull(), F.from_json(text, OBJECT_MAP))
+    return strict_object(text, OBJECT_MAP)
 
 
 def columns_map(columns: list[str]) -> Column:
@@ -148,21 +140,15 @@ def map_to_json(obj: Column) -> Column:
 
 # --- whole-record typing, in narrow projection steps -------------------------------
 
-_CORRUPT = "_corrupt_record"
-
-
 def parse_fields(df: DataFrame, text: str, names: list[str], out: str = "_fields") -> DataFrame:
     """Add ``out``, a struct holding each named top-level field as a variant, and ``is_object``.
 
     The text is parsed once; fields outside ``names`` are skipped, not built.
     ``is_object`` is true when the text is one valid JSON object.
     """
-    schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in names]
-                          + [T.StructField(_CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(F.col(text), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    staged = df.select("*", parsed.alias(out))
-    ok = F.col(text).rlike(r"^\s*\{") & F.col(out).isNotNull() & F.col(f"{out}.{_CORRUPT}").isNull()
-    return fence(staged, F.coalesce(ok, F.lit(False)).alias("is_object"))
+    fields = ", ".join(f"`{n}`: variant" for n in names)
+    staged = df.select("*", strict_object(text, f"struct<{fields}>").alias(out))
+    return fence(staged, F.col(out).isNotNull().alias("is_object"))
 
 
 _NUMBER_NAMES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -177,7 +163,11 @@ def _typed(kind_col: Column, value: Column, data_type: T.DataType, truncate: boo
     plain_int = kind_col == "BIGINT"
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         num = F.when(number, F.try_variant_get(value, "$", _EXACT_NUMBER))
-        other = num.try_cast(T.LongType()) if truncate else F.when(num == F.floor(num), num.try_cast(T.LongType()))
+        if truncate:  # from the number's text: a cast to a shorter decimal would round a long fraction up
+            digits = F.regexp_extract(F.try_variant_get(value, "$", "string"), r"^(-?\d+)\.\d+$", 1)
+            other = F.coalesce(F.when(number, F.nullif(digits, F.lit("")).try_cast(T.LongType())), num.try_cast(T.LongType()))
+        else:
+            other = F.when(num == F.floor(num), num.try_cast(T.LongType()))
         typed = F.when(plain_int, F.try_variant_get(value, "$", "bigint")).otherwise(other)
         return typed.try_cast(data_type) if isinstance(data_type, T.IntegerType) else typed
     if isinstance(data_type, T.DoubleType):

@@ -12,11 +12,10 @@ funnelling the stream through one task:
 
 1. copies of a delivery (same ``recv_seq``) collapse to one row, pre-aggregated
    before the shuffle, so a hot delivery costs nothing extra;
-2. deliveries are cut into contiguous blocks of ``recv_seq`` at approximate
-   quantiles, about a million per block, so every block holds about the same
-   number of deliveries;
-3. each block's maximum is taken, and the prefix over the few block maxima is a
-   window over one small table (one row per block, a fixed bound);
+2. deliveries are cut into blocks of 2^20 consecutive ``recv_seq`` numbers, which
+   can never hold more deliveries than that;
+3. each block's maximum is taken, and the prefix over the block maxima is found
+   in the same way, with blocks of blocks;
 4. within a block, a running maximum over the earlier deliveries of that block;
 5. both prefixes combine into the flag, which joins back to every copy.
 """
@@ -25,21 +24,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.ml.feature import Bucketizer
 
 WINDOW_SECONDS = 60
 
-# Upper bound on the number of recv_seq blocks for the prefix maximum. The block
-# table has at most this many rows (about 1 MB), so it is broadcast; past
-# MAX_BLOCKS million deliveries the blocks grow beyond a million rows each.
-MAX_BLOCKS = 65536
-# Deliveries per block: each block is one window partition, sorted in one task.
-ROWS_PER_BLOCK = 1_000_000
-
-
-def block_count(df: DataFrame) -> int:
-    """How many blocks to cut ``df`` into: about one per million rows, at most MAX_BLOCKS."""
-    return max(1, min(MAX_BLOCKS, -(-df.count() // ROWS_PER_BLOCK)))
+# Deliveries in a block: 2^BLOCK_BITS consecutive numbers, sorted in one task.
+BLOCK_BITS = 20
 
 
 def window_start(ts: Column | str) -> Column:
@@ -52,22 +41,21 @@ def window_end(start: Column) -> Column:
     return start + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
 
 
-def _block_splits(seqs: DataFrame, seq: str, blocks: int) -> list[float]:
-    """Ascending cut points of ``seq`` into about ``blocks`` equal-count blocks."""
-    if blocks <= 1:
-        return [float("-inf"), float("inf")]
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = seqs.approxQuantile(seq, probs, 1.0 / (4 * blocks))
-    inner = sorted({float(c) for c in cuts})
-    return [float("-inf"), *inner, float("inf")]
+def _earlier_max(rows: DataFrame, seq: str, value: str, bits: int, levels: int) -> DataFrame:
+    """``rows`` (one per ``seq``) with ``earlier``, the largest ``value`` at a smaller ``seq``.
 
-
-def _with_block(df: DataFrame, seq: str, splits: list[float]) -> DataFrame:
-    """Add ``_block``, the index of the block holding ``seq`` (a binary search per row)."""
-    if len(splits) <= 2:
-        return df.withColumn("_block", F.lit(0.0))
-    bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_block", handleInvalid="keep")
-    return bucketizer.transform(df.withColumn("_seq_value", F.col(seq).cast("double"))).drop("_seq_value")
+    With no levels left the rows are few (the blocks of the blocks) and form one ordered window.
+    """
+    before = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    if not levels:
+        return rows.withColumn("earlier", F.max(value).over(before))
+    block = f"_block{levels}"
+    rows = rows.withColumn(block, F.shiftright(seq, bits))
+    blocks = rows.groupBy(block).agg(F.max(value).alias("_block_max"))
+    blocks = _earlier_max(blocks, block, "_block_max", bits, levels - 1).select(block, F.col("earlier").alias("_before"))
+    inside = Window.partitionBy(block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.withColumn("_inside", F.max(value).over(inside)).join(blocks, block)
+    return joined.withColumn("earlier", F.greatest("_before", "_inside")).drop(block, "_before", "_inside")
 
 
 def prior_max(
@@ -75,39 +63,17 @@ def prior_max(
     seq: str = "recv_seq",
     ts: str = "publish_time",
     carried: Column | None = None,
-    blocks: int | None = None,
+    bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Per distinct ``seq``: the largest ``ts`` among rows with a smaller ``seq``.
 
     Returns columns ``seq``, ``ts`` and ``prior_ts`` (null when nothing came
     earlier). ``carried`` is the largest time seen before these rows, such as
     the maximum of earlier micro-batches; it is folded into every prior.
-    ``blocks`` defaults to :func:`block_count` of the input.
     """
-    if blocks is None:
-        blocks = block_count(df)
     seqs = df.groupBy(seq).agg(F.max(ts).alias(ts))
-    if blocks <= 1:
-        # at most ROWS_PER_BLOCK deliveries: one ordered window, no block table
-        earlier = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-        parts = [F.max(ts).over(earlier)] + ([carried] if carried is not None else [])
-        return seqs.select(seq, ts, (F.greatest(*parts) if len(parts) > 1 else parts[0]).alias("prior_ts"))
-    splits = _block_splits(seqs, seq, blocks)
-    seqs = _with_block(seqs, seq, splits)
-
-    block_max = seqs.groupBy("_block").agg(F.max(ts).alias("_block_max"))
-    ordered = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_prior = block_max.select("_block", F.max("_block_max").over(ordered).alias("_before_block"))
-
-    in_block = Window.partitionBy("_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    within = seqs.withColumn("_in_block", F.max(ts).over(in_block))
-
-    joined = within.join(F.broadcast(block_prior), "_block", "left")
-    parts = [F.col("_before_block"), F.col("_in_block")]
-    if carried is not None:
-        parts.append(carried)
-    prior = F.greatest(*parts)
-    return joined.select(seq, ts, prior.alias("prior_ts"))
+    prior = F.col("earlier") if carried is None else F.greatest("earlier", carried)
+    return _earlier_max(seqs, seq, ts, bits, 2).select(seq, ts, prior.alias("prior_ts"))
 
 
 def flag_late(
@@ -115,18 +81,18 @@ def flag_late(
     seq: str = "recv_seq",
     ts: str = "publish_time",
     carried: Column | None = None,
-    blocks: int | None = None,
+    bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """``df`` with ``window_start`` and ``late``: its window had closed before it arrived."""
-    priors = prior_max(df, seq, ts, carried, blocks).select(seq, "prior_ts")
+    priors = prior_max(df, seq, ts, carried, bits).select(seq, "prior_ts")
     out = df.join(priors, seq, "left").withColumn("window_start", window_start(F.col(ts)))
     late = F.coalesce(F.col("prior_ts") >= window_end(F.col("window_start")), F.lit(False))
     return out.withColumn("late", late).drop("prior_ts")
 
 
-def late_rows(messages: DataFrame, blocks: int | None = None) -> DataFrame:
+def late_rows(messages: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
     """The message rows a zero-delay one-minute window stream drops, copies included."""
-    flagged = flag_late(messages, blocks=blocks)
+    flagged = flag_late(messages, bits=bits)
     return flagged.where("late").select("recv_seq", "msg_id", "publish_time", "window_start")
 
 

@@ -115,16 +115,25 @@ def limit_search_rows(spark: SparkSession, root: str) -> DataFrame:
     return limit_rows(search_log(spark, root), 5)
 
 
-def conform(df: DataFrame, target: T.StructType) -> DataFrame:
-    """Rows cast to ``target`` by column name, in target order.
+def exact_cast(name: str, source: T.DataType, target: T.DataType) -> Column:
+    """Column ``name`` as ``target``; a value that has no exact counterpart there fails the job in any session."""
+    value = F.col(name)
+    if source == target or (source, target) == (T.IntegerType(), T.LongType()):
+        return value.cast(target).alias(name)
+    found = value.try_cast(target)
+    exact = found.isNotNull()
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        exact = exact & (found == value)
+    message = F.concat(F.lit(f"{name} is no exact {target.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNull() | exact, found).otherwise(F.raise_error(message).cast(target)).alias(name)
 
-    Casts run under ANSI rules, so a value that does not fit exactly fails the
-    job rather than becoming null.
-    """
+
+def conform(df: DataFrame, target: T.StructType) -> DataFrame:
+    """Rows cast to ``target`` by column name, in target order; inexact values are errors."""
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"input lacks target columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    return df.select(*[exact_cast(f.name, df.schema[f.name].dataType, f.dataType) for f in target.fields])
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.windows import MAX_BLOCKS, ROWS_PER_BLOCK, WINDOW_SECONDS, flag_late
+from wayfarer.operators.windows import WINDOW_SECONDS, flag_late
 
 Prepare = Callable[[DataFrame], DataFrame]
 OnClose = Callable[[DataFrame, int], None]
@@ -74,6 +74,7 @@ class WindowedStream:
         self.seq = seq
         self.ts = ts
         self._last = None
+        self._schema = None
 
     @property
     def marks_path(self) -> str:
@@ -84,7 +85,7 @@ class WindowedStream:
         return f"{self.state_dir}/pending"
 
     def carried_max(self, spark: SparkSession, batch_id: int):
-        """Largest publish time of the batches before ``batch_id`` (None before the first).
+        """Largest publish time of the batches before ``batch_id``, in microseconds (None before the first).
 
         Kept in memory from the previous batch of this run; read from the marks
         after a restart.
@@ -94,7 +95,7 @@ class WindowedStream:
         if not _exists(spark, self.marks_path):
             return None
         marks = spark.read.parquet(self.marks_path)
-        return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        return marks.where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("max_ts"))).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -106,40 +107,39 @@ class WindowedStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = self.carried_max(spark, batch_id)
-        carried = F.lit(prev).cast("timestamp") if prev is not None else None
-        rows, batch_max = batch.agg(F.count(F.lit(1)), F.max(self.ts)).first()
-        blocks = max(1, min(MAX_BLOCKS, -(-rows // ROWS_PER_BLOCK)))
-        flagged = flag_late(batch, self.seq, self.ts, carried, blocks)
+        carried = F.timestamp_micros(F.lit(prev)) if prev is not None else None
+        batch_max = batch.agg(F.unix_micros(F.max(self.ts))).first()[0]
+        flagged = flag_late(batch, self.seq, self.ts, carried)
         on_time = flagged.where(~F.col("late")).drop("late")
         if self.on_batch is not None:
             self.on_batch(on_time, batch_id)
         kept = self.prepare(on_time)
-        _overwrite_partitions(
-            kept.withColumn("window_day", _day(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id)),
-            self.pending_path,
-            ["window_day", "batch_id"],
-        )
+        kept = kept.withColumn("window_day", _day(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
+        self._schema = kept.schema
+        _overwrite_partitions(kept, self.pending_path, ["window_day", "batch_id"])
         new_max = batch_max if prev is None else (prev if batch_max is None else max(prev, batch_max))
         if new_max is not None:
             self._emit(spark, prev, new_max, batch_id)
-        marks = spark.createDataFrame([(batch_id, new_max)], "batch_id long, max_ts timestamp")
+        marks = spark.createDataFrame([(batch_id, new_max)], "batch_id long, micros long")
+        marks = marks.select("batch_id", F.timestamp_micros("micros").alias("max_ts"))
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
         self._last = (batch_id, new_max)
 
     def _closed_rows(self, spark: SparkSession, after, upto, batch_id: int) -> DataFrame | None:
         if not _exists(spark, self.pending_path):
             return None
-        pending = spark.read.parquet(self.pending_path).where(F.col("batch_id") <= batch_id)
-        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
+        # before a batch kept anything, the folder has no file that tells its schema
+        reader = spark.read.schema(self._schema) if self._schema else spark.read
+        pending = reader.parquet(self.pending_path).where(F.col("batch_id") <= batch_id)
         cond: Column = F.lit(True)
         day_cond: Column = F.lit(True)
         if after is not None:
-            lo = F.lit(after).cast("timestamp")
-            cond = cond & (end > lo)
-            day_cond = day_cond & (F.col("window_day") >= _day(lo - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")))
+            lo = F.timestamp_micros(F.lit(after - WINDOW_SECONDS * 1_000_000))
+            cond = cond & (F.col("window_start") > lo)
+            day_cond = day_cond & (F.col("window_day") >= _day(lo))
         if upto is not None:
-            hi = F.lit(upto).cast("timestamp")
-            cond = cond & (end <= hi)
+            hi = F.timestamp_micros(F.lit(upto - WINDOW_SECONDS * 1_000_000))
+            cond = cond & (F.col("window_start") <= hi)
             day_cond = day_cond & (F.col("window_day") <= _day(hi))
         return pending.where(day_cond).where(cond).drop("window_day", "batch_id")
 
@@ -157,7 +157,7 @@ class WindowedStream:
         if not _exists(spark, self.marks_path):
             return
         marks = spark.read.parquet(self.marks_path)
-        last, final_max = marks.agg(F.max("batch_id"), F.max("max_ts")).first()
+        last, final_max = marks.agg(F.max("batch_id"), F.unix_micros(F.max("max_ts"))).first()
         rows = self._closed_rows(spark, final_max, None, int(last))
         if rows is not None:
             self.on_close(rows, int(last) + 1)
