@@ -95,11 +95,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Quality
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of `docs` and `score`, the probability that a document is good.
+    """All columns of `docs` and `quality_score`, the probability that a document is good.
 
     Null, empty and blank texts have no lines and get the score of even evidence; repeated rows are scored
-    each for itself; an empty table gives no row.
+    each for itself; a column named quality_score is replaced; an empty table gives no row.
     """
+    docs = docs.drop("quality_score")
     at = docs.columns.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -53,10 +53,11 @@ def shuffle_to_shards(docs: DataFrame, shards: int = 24, parts: int = 256, seed:
 
     Documents fall into `parts` by a hash. The driver sees only the parts' sizes and draws the matrix of
     parts by shards; each part then permutes its rows and cuts them by its row of the matrix, and each
-    shard permutes what it gets. Rows without doc_id and repeated rows are spread like any others; an
-    empty table gives no row.
+    shard permutes what it gets. Rows without doc_id and repeated rows are spread like any others; columns
+    named shard or slot are replaced; an empty table gives no row.
     """
-    rows = docs.withColumn("lot", F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.rand(seed).cast("string"))))
+    lot = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.rand(seed)))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), lot.alias("lot"))
     rows = staged(rows.withColumn("part", F.pmod("lot", F.lit(parts)).cast("int")), "parts")
     sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
     matrix = communication_matrix([sizes.get(p, 0) for p in range(parts)], shards, seed)
@@ -66,11 +67,12 @@ def shuffle_to_shards(docs: DataFrame, shards: int = 24, parts: int = 256, seed:
     turn = F.row_number().over(Window.partitionBy("part").orderBy("lot"))
     dealt = rows.withColumn("turn", turn).join(F.broadcast(cuts), "part")  # parts x shards numbers
     dealt = dealt.select(
-        *docs.columns, F.size(F.filter("cuts", lambda c: c < F.col("turn"))).alias("shard"),
+        "row", F.size(F.filter("cuts", lambda c: c < F.col("turn"))).alias("shard"),
         F.xxhash64(F.lit(seed + 1), "lot", "turn").alias("place"), F.lit(1).cast("long").alias("one"),
     )
     placed = running_total(dealt, ["shard"], "place", "one")
-    return placed.select(*docs.columns, "shard", F.col("before").alias("slot"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return placed.select(*kept, "shard", F.col("before").alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
