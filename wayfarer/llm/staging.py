@@ -15,7 +15,7 @@ DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Writes rows once as Parquet under `spark.checkpoint.dir` and returns them read back.
+    """Writes rows once as compact Parquet under `spark.checkpoint.dir` and returns them read back.
 
     Later steps then neither recompute them nor depend on executors that are lost meanwhile, and Spark
     may drop the shuffle files of the write as soon as it is over.
@@ -25,7 +25,7 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(DROP_SHUFFLES)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
