@@ -36,7 +36,7 @@ class Pool:
 
     def __init__(self, limits: Limits) -> None:
         self._limits = limits
-        self._most = np.array([limits.tokens, 1 * limits.segments, limits.loss_tokens], np.float64)
+        self._most = np.array([limits.tokens, limits.segments, limits.loss_tokens], np.float64)
         self._load = np.zeros((0, 3))
         self._pieces: list[tuple] = []
 
@@ -58,11 +58,11 @@ class Pool:
         largest dot product with what is left, each dimension as a share of its limit."""
         left, taken = self._most.copy(), []
         while len(self._pieces) and left[0] > 0 and left[1] > 0:
-            fits = (self._load <= left).all(axis=1)
-            if fits.any():
-                worth = np.where(fits, (self._load / self._most) @ (left / self._most), -1.0)
-                best = int(worth.argmax())
-                piece = self._remove(best)
+            tokens, segments, loss = self._load.T
+            fits = np.flatnonzero((tokens <= left[0]) & (segments <= left[1]) & (loss <= left[2]))
+            if len(fits):
+                worth = self._load[fits] @ (left / self._most**2)
+                piece = self._remove(int(fits[worth.argmax()]))
             else:
                 room = int(min(left[0], left[2]))
                 if room < self._limits.least_cut and taken:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 
-#: Texts in which white space doubles, or that hold the mark of a first word, are not split.
-_WHOLE = re.compile(r"\s\s|\0")
+#: Texts in which white space doubles, or that hold the mark of a first word (a zero), are not split.
+_DOUBLED = re.compile(r"\s\s")
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -46,7 +47,7 @@ class WordEncoder:
         """All ids as one uint32 array, and the number of ids of each text."""
         if self._passing > 2 * self._max_words:
             self._restart()
-        split = [[] if not t or _WHOLE.search(t) else ("\0" + t).replace("\n", " \n").split(" ") for t in texts]
+        split = [[] if not t or "\0" in t or _DOUBLED.search(t) else ("\0" + t).replace("\n", " \n").split(" ") for t in texts]
         known = len(self._number)
         unseen = set().union(*split).difference(self._number)
         # A letter never joins a full stop or comma after it, so only the word before that is encoded.
@@ -67,7 +68,7 @@ class WordEncoder:
             ends, store = np.concatenate([ends, ends[-1] + upto + np.arange(1, len(marked) + 1)]), np.concatenate([store, ids])
             new += marked
         number = self._number.__getitem__
-        words = np.fromiter((n for s in split for n in map(number, s)), np.int64, sum(map(len, split)))
+        words = np.fromiter(map(number, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         if known + len(new) <= self._max_words:
             self._ends, self._ids = ends, store
         else:
