@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from wayfarer import schemas
+from wayfarer.operators.metrics import WRITE_COUNTER
 from wayfarer.plans import jobs, sync
 from wayfarer.sinks import tables
 from wayfarer.sinks.avro import write_avro
@@ -20,6 +21,7 @@ from wayfarer.sinks.metrics import counted_write
 from wayfarer.sources.avro import read_avro_declared, read_avro_embedded, tags_of
 from wayfarer.sources.jdbc import JdbcSettings, read_query, select_sql
 from wayfarer.sources.marks import MarkLog
+from wayfarer.sources.tables import read_table
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -209,3 +211,14 @@ def test_rollup_appends_nothing_without_points(spark, database):
                                 empty.schema)
     assert [r.value for r in jobs.metric_rollup_to_table(spark, pts, table).collect()] == [5.0]
     assert spark.table(table).count() == 1
+
+
+def test_loads_record_how_many_rows_they_wrote(spark, sf0001, folder, database, derby):
+    log = read_table(spark, sf0001, "search_log")
+    write_avro(log, f"{folder}/log", schemas.SEARCH_AVRO_SCHEMA)
+    points = f"{database}.points"
+    jobs.sql_to_table(spark, f"{folder}/log", f"{database}.some", points, "load", sql="SELECT * FROM input LIMIT 3")
+    log.write.format("jdbc").options(**derby.options()).option("dbtable", "LOG").save()
+    jobs.daily_export_reload(spark, derby, "LOG", f"{folder}/days", "2025-06-15", f"{database}.day", points, "daily")
+    assert sorted((r.metric, r.series_id, r.value) for r in spark.table(points).collect()) == [
+        (WRITE_COUNTER, "daily", 5.0), (WRITE_COUNTER, "load", 3.0)]

@@ -170,3 +170,25 @@ def test_changing_lookup_is_read_per_window(spark, run_dir, database):
     assert got == [(7, 4), (8, 1), (8, 1)]
     reasons = [(r.id, r.reason) for r in enrich_stream.violations(spark, refused).collect()]
     assert reasons == [(7, "no_lookup_row")]
+
+
+def test_each_source_keeps_its_own_order(spark, run_dir, database):
+    # made-up deliveries of three sources for the test: (source, offset, time, user)
+    files = [
+        [(0, 0, "00:00:10", 1), (0, 1, "00:01:10", 2), (0, 2, "00:02:10", 3),
+         (1, 0, "00:00:20", 4), (1, 1, "00:01:20", 5), (1, 2, "00:02:20", 6)],
+        # source 1 runs ahead and makes nothing of source 0 late; source 2 starts with a closed minute
+        [(0, 3, "00:02:30", 7), (0, 4, "00:03:10", 8), (1, 3, "00:05:00", 9), (2, 0, "00:00:30", 10)],
+        [(2, 1, "00:04:05", 11), (0, 5, "00:02:40", 12)],
+    ]
+    table = f"{database}.users"
+    seen = []
+    for i, rows in enumerate(files):
+        rows = [((s << 40) + n, f"{s}-{n}", f"2025-06-01 {t}", f'{{"user_id":{u}}}', s) for s, n, t, u in rows]
+        df = spark.createDataFrame(rows, "recv_seq long, msg_id string, publish_time string, payload string, source int")
+        df.withColumn("publish_time", F.to_timestamp("publish_time")).write.parquet(f"{run_dir}/in/c{i}")
+        schema = spark.read.parquet(f"{run_dir}/in/c{i}").schema
+        stream = spark.readStream.schema(schema).parquet(f"{run_dir}/in/c*")
+        distinct_users.run_window_users(stream, table, f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
+        seen.append({r.window_start.strftime("%H:%M"): r.approx_users for r in distinct_users.estimates(spark, table).collect()})
+    assert seen == [{"00:00": 2.0, "00:01": 2.0}, {"00:00": 2.0, "00:01": 2.0}, {"00:00": 2.0, "00:01": 2.0, "00:02": 3.0}]

@@ -18,6 +18,9 @@ funnelling the stream through one task:
    in the same way, with blocks of blocks;
 4. within a block, a running maximum over the earlier deliveries of that block;
 5. both prefixes combine into the flag, which joins back to every copy.
+
+Deliveries of several sources, such as the partitions of a topic, have no common
+order. With a ``source`` column the rule holds within each source.
 """
 
 from __future__ import annotations
@@ -41,20 +44,21 @@ def window_end(start: Column) -> Column:
     return start + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
 
 
-def _earlier_max(rows: DataFrame, seq: str, value: str, bits: int, levels: int) -> DataFrame:
-    """``rows`` (one per ``seq``) with ``earlier``, the largest ``value`` at a smaller ``seq``.
+def _earlier_max(rows: DataFrame, by: list[str], seq: str, value: str, bits: int, levels: int) -> DataFrame:
+    """``rows`` (one per ``by`` and ``seq``) with ``earlier``, the largest ``value`` at a smaller ``seq`` of the same ``by``.
 
     With no levels left the rows are few (the blocks of the blocks) and form one ordered window.
     """
-    before = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     if not levels:
         return rows.withColumn("earlier", F.max(value).over(before))
     block = f"_block{levels}"
     rows = rows.withColumn(block, F.shiftright(seq, bits))
-    blocks = rows.groupBy(block).agg(F.max(value).alias("_block_max"))
-    blocks = _earlier_max(blocks, block, "_block_max", bits, levels - 1).select(block, F.col("earlier").alias("_before"))
-    inside = Window.partitionBy(block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    joined = rows.withColumn("_inside", F.max(value).over(inside)).join(blocks, block)
+    blocks = rows.groupBy(*by, block).agg(F.max(value).alias("_block_max"))
+    blocks = _earlier_max(blocks, by, block, "_block_max", bits, levels - 1)
+    blocks = blocks.select(*by, block, F.col("earlier").alias("_before"))
+    inside = Window.partitionBy(*by, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.withColumn("_inside", F.max(value).over(inside)).join(blocks, [*by, block])
     return joined.withColumn("earlier", F.greatest("_before", "_inside")).drop(block, "_before", "_inside")
 
 
@@ -64,16 +68,19 @@ def prior_max(
     ts: str = "publish_time",
     carried: Column | None = None,
     bits: int = BLOCK_BITS,
+    source: str | None = None,
 ) -> DataFrame:
     """Per distinct ``seq``: the largest ``ts`` among rows with a smaller ``seq``.
 
     Returns columns ``seq``, ``ts`` and ``prior_ts`` (null when nothing came
-    earlier). ``carried`` is the largest time seen before these rows, such as
-    the maximum of earlier micro-batches; it is folded into every prior.
+    earlier), after ``source`` if given; then only rows of the same source count.
+    ``carried`` is the largest time seen before these rows, such as the maximum
+    of earlier micro-batches; it is folded into every prior and may use ``source``.
     """
-    seqs = df.groupBy(seq).agg(F.max(ts).alias(ts))
+    by = [source] if source else []
+    seqs = df.groupBy(*by, seq).agg(F.max(ts).alias(ts))
     prior = F.col("earlier") if carried is None else F.greatest("earlier", carried)
-    return _earlier_max(seqs, seq, ts, bits, 2).select(seq, ts, prior.alias("prior_ts"))
+    return _earlier_max(seqs, by, seq, ts, bits, 2).select(*by, seq, ts, prior.alias("prior_ts"))
 
 
 def flag_late(
@@ -82,10 +89,12 @@ def flag_late(
     ts: str = "publish_time",
     carried: Column | None = None,
     bits: int = BLOCK_BITS,
+    source: str | None = None,
 ) -> DataFrame:
     """``df`` with ``window_start`` and ``late``: its window had closed before it arrived."""
-    priors = prior_max(df, seq, ts, carried, bits).select(seq, "prior_ts")
-    out = df.join(priors, seq, "left").withColumn("window_start", window_start(F.col(ts)))
+    keys = [source, seq] if source else [seq]
+    priors = prior_max(df, seq, ts, carried, bits, source).select(*keys, "prior_ts")
+    out = df.join(priors, keys, "left").withColumn("window_start", window_start(F.col(ts)))
     late = F.coalesce(F.col("prior_ts") >= window_end(F.col("window_start")), F.lit(False))
     return out.withColumn("late", late).drop("prior_ts")
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wayfarer import schemas
 from wayfarer.functions import json as jf
 from wayfarer.operators import enrich, windows
-from wayfarer.operators.distinct import count_distinct_by
 from wayfarer.sources.tables import read_table
 
 
@@ -64,9 +63,8 @@ def distinct_users_per_window(spark: SparkSession, root: str) -> DataFrame:
         windows.window_start(F.col("publish_time")).alias("window_start"),
         jf.exact_number(F.col("_fields.user_id")).alias("user"),
     )
-    counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("messages"))
-    users = count_distinct_by(rows, "window_start", "user", "users")
-    return counts.join(users, "window_start").select("window_start", "users", "messages")
+    users = rows.groupBy("window_start", "user").agg(F.count(F.lit(1)).alias("n"))
+    return users.groupBy("window_start").agg(F.count("user").alias("users"), F.sum("n").alias("messages"))
 
 
 # --- keying and parsing --------------------------------------------------------------

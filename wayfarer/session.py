@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep stream checkpoints and job state there, never in a
-    machine-local folder. A missing setting is an error.
+    machine-local folder. A missing setting is an error on a cluster; a session with
+    a local master, which is one machine, gets a new temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayfarer-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
     return root.rstrip("/")

@@ -37,7 +37,10 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, options: dict | None = None) -> DataFrame:
-    """Messages from a Kafka topic, as the same columns: the offset orders deliveries."""
+    """Messages from a Kafka topic, as the same columns and ``source``, the topic's partition.
+
+    Offsets order the deliveries of one partition only, so the late rule is applied to each by itself.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -50,6 +53,7 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, options:
         F.col("key").cast("string").alias("msg_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("value").cast("string").alias("payload"),
+        F.col("partition").alias("source"),
     )
 
 

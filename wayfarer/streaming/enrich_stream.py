@@ -56,6 +56,7 @@ def location_enrichment(lookup: DataFrame | Callable[[], DataFrame], enriched_ta
         return enrich.parse_messages(on_time).select("window_start", "msg_id", "id", "record", "good")
 
     def on_close(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
         good = rows.where("good")
         current = lookup() if callable(lookup) else lookup
         pairs = enrich.checked_pairs(good, enrich.narrowed_lookup(current, good)).persist()
@@ -65,6 +66,7 @@ def location_enrichment(lookup: DataFrame | Callable[[], DataFrame], enriched_ta
             tables.overwrite_partition(refused, violations_table, {BATCH_COLUMN: batch_id})
         finally:
             pairs.unpersist()
+            rows.unpersist()
 
     return WindowedStream(state_dir, prepare, on_close)
 

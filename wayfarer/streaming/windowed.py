@@ -11,12 +11,18 @@ Each micro-batch (``foreachBatch``):
 1. reads the largest publish time of all earlier batches from the state folder;
 2. flags late rows with :func:`wayfarer.operators.windows.flag_late`, carrying
    that maximum in, and keeps the on-time rows;
-3. stores the kept rows under ``pending/window_day=D/batch_id=N``;
+3. stores the kept rows under ``pending/window_hour=H/batch_id=N``;
 4. hands the rows of every window that closed in this batch (its end now at or
-   below the new maximum) to ``on_close``, reading only the hours that can hold
-   them (the days from the previous maximum to the new one);
+   below the new maximum) to ``on_close``, reading only the hours from the
+   previous maximum to the new one;
 5. stores the new maximum under ``marks/batch_id=N``.
 
+Messages may come from several sources without a common order, told apart by a
+column ``source`` (the partitions of a topic). Each source then has a maximum of
+its own, and a window closes when the smallest of them reaches its end, so that
+no source makes another one's messages late. A source that first appears later
+starts from that smallest maximum: what it brings for closed windows is late.
+
 Every write is keyed by the batch id and replaces what a failed attempt of the
 same batch left, and Spark replays an unfinished batch with the same rows and
 id, so a restart neither loses nor repeats output.
@@ -24,6 +30,7 @@ id, so a restart neither loses nor repeats output.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +38,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.windows import WINDOW_SECONDS, flag_late
 
+MARKS = "source int, micros long, batch_id long"
+
 Prepare = Callable[[DataFrame], DataFrame]
 OnClose = Callable[[DataFrame, int], None]
 OnBatch = Callable[[DataFrame, int], None]
@@ -42,9 +51,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _day(ts: Column) -> Column:
-    """UTC day of a timestamp, as a date."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+def _hour(ts: Column) -> Column:
+    """Hours from 1970 to a timestamp."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("int")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -84,8 +93,8 @@ class WindowedStream:
     def pending_path(self) -> str:
         return f"{self.state_dir}/pending"
 
-    def carried_max(self, spark: SparkSession, batch_id: int):
-        """Largest publish time of the batches before ``batch_id``, in microseconds (None before the first).
+    def carried_max(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
+        """Per source: the largest publish time of the batches before ``batch_id``, in microseconds.
 
         Kept in memory from the previous batch of this run; read from the marks
         after a restart.
@@ -93,9 +102,9 @@ class WindowedStream:
         if self._last is not None and self._last[0] == batch_id - 1:
             return self._last[1]
         if not _exists(spark, self.marks_path):
-            return None
-        marks = spark.read.parquet(self.marks_path)
-        return marks.where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("max_ts"))).first()[0]
+            return {}
+        marks = spark.read.schema(MARKS).parquet(self.marks_path).where(F.col("batch_id") < batch_id)
+        return {r["source"]: r["micros"] for r in marks.groupBy("source").agg(F.max("micros").alias("micros")).collect()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -106,24 +115,31 @@ class WindowedStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = self.carried_max(spark, batch_id)
-        carried = F.timestamp_micros(F.lit(prev)) if prev is not None else None
-        batch_max = batch.agg(F.unix_micros(F.max(self.ts))).first()[0]
-        flagged = flag_late(batch, self.seq, self.ts, carried)
-        on_time = flagged.where(~F.col("late")).drop("late")
+        maxima = self.carried_max(spark, batch_id)
+        prev = min(maxima.values(), default=None)
+        if "source" not in batch.columns:
+            batch = batch.withColumn("source", F.lit(0))
+        carried = None
+        if maxima:
+            known = F.from_json(F.lit(json.dumps(maxima)), "map<string,long>")
+            own = F.try_element_at(known, F.col("source").cast("string"))
+            carried = F.timestamp_micros(F.coalesce(own, F.lit(prev)))
+        found = batch.groupBy("source").agg(F.unix_micros(F.max(self.ts)).alias("micros")).where("micros is not null")
+        new = {r["source"]: r["micros"] for r in found.collect()}  # one row for each source
+        flagged = flag_late(batch, self.seq, self.ts, carried, source="source")
+        on_time = flagged.where(~F.col("late")).drop("late", "source")
         if self.on_batch is not None:
             self.on_batch(on_time, batch_id)
         kept = self.prepare(on_time)
-        kept = kept.withColumn("window_day", _day(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
+        kept = kept.withColumn("window_hour", _hour(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
         self._schema = kept.schema
-        _overwrite_partitions(kept, self.pending_path, ["window_day", "batch_id"])
-        new_max = batch_max if prev is None else (prev if batch_max is None else max(prev, batch_max))
-        if new_max is not None:
-            self._emit(spark, prev, new_max, batch_id)
-        marks = spark.createDataFrame([(batch_id, new_max)], "batch_id long, micros long")
-        marks = marks.select("batch_id", F.timestamp_micros("micros").alias("max_ts"))
+        _overwrite_partitions(kept, self.pending_path, ["window_hour", "batch_id"])
+        maxima = maxima | {s: max(m, maxima.get(s, m if prev is None else prev)) for s, m in new.items()}
+        if maxima:
+            self._emit(spark, prev, min(maxima.values()), batch_id)
+        marks = spark.createDataFrame([(s, m, batch_id) for s, m in maxima.items()], MARKS)
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
-        self._last = (batch_id, new_max)
+        self._last = (batch_id, maxima)
 
     def _closed_rows(self, spark: SparkSession, after, upto, batch_id: int) -> DataFrame | None:
         if not _exists(spark, self.pending_path):
@@ -132,16 +148,16 @@ class WindowedStream:
         reader = spark.read.schema(self._schema) if self._schema else spark.read
         pending = reader.parquet(self.pending_path).where(F.col("batch_id") <= batch_id)
         cond: Column = F.lit(True)
-        day_cond: Column = F.lit(True)
+        hours: Column = F.lit(True)
         if after is not None:
             lo = F.timestamp_micros(F.lit(after - WINDOW_SECONDS * 1_000_000))
             cond = cond & (F.col("window_start") > lo)
-            day_cond = day_cond & (F.col("window_day") >= _day(lo))
+            hours = hours & (F.col("window_hour") >= _hour(lo))
         if upto is not None:
             hi = F.timestamp_micros(F.lit(upto - WINDOW_SECONDS * 1_000_000))
             cond = cond & (F.col("window_start") <= hi)
-            day_cond = day_cond & (F.col("window_day") <= _day(hi))
-        return pending.where(day_cond).where(cond).drop("window_day", "batch_id")
+            hours = hours & (F.col("window_hour") <= _hour(hi))
+        return pending.where(hours).where(cond).drop("window_hour", "batch_id")
 
     def _emit(self, spark: SparkSession, after, upto, batch_id: int) -> None:
         rows = self._closed_rows(spark, after, upto, batch_id)
@@ -156,8 +172,10 @@ class WindowedStream:
         """
         if not _exists(spark, self.marks_path):
             return
-        marks = spark.read.parquet(self.marks_path)
-        last, final_max = marks.agg(F.max("batch_id"), F.unix_micros(F.max("max_ts"))).first()
-        rows = self._closed_rows(spark, final_max, None, int(last))
+        last = spark.read.schema(MARKS).parquet(self.marks_path).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        final = min(self.carried_max(spark, int(last) + 1).values())
+        rows = self._closed_rows(spark, final, None, int(last))
         if rows is not None:
             self.on_close(rows, int(last) + 1)
