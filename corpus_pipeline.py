@@ -37,8 +37,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the first document of each group of similar ones, and those without doc_id."""
-    others = link_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = link_similar(docs).where("doc_id <> component_id").select("doc_id", "text_key").distinct()
+    same = (docs["doc_id"] == others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_key"])
+    return docs.join(others, same, "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

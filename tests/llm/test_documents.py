@@ -89,6 +89,17 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert got == {d: (len(s), label[d]) for d, s in sets.items()}
 
 
+def test_similar_texts_link_past_missing_and_repeated_ids(spark):
+    words = _words(random.Random(8), 100).split()
+    near = [" ".join(words[:i] + ["other"] * (i < 100) + words[i + 1 :]) for i in (100, 40)]
+    middle = " ".join([*words[:40], "other", *words[41:], "end"])
+    lone = _words(random.Random(9), 50)
+    # made-up rows: id 2 has two texts, and one text has no id at all
+    docs = spark.createDataFrame([(2, near[0]), (2, lone), (1, lone + " x y"), (None, middle), (5, near[1])], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in similar.link_similar(docs).collect())
+    assert got == [(0, 97, 2), (1, 48, 1), (2, 46, 1), (2, 96, 2), (5, 96, 2)]
+
+
 def test_similar_classes_over_several_tiles(docs, monkeypatch):
     want = {tuple(r) for r in similar.link_similar(docs).collect()}
     monkeypatch.setattr(similar, "TILE", 300)
@@ -121,6 +132,11 @@ def test_mix_meets_the_targets_and_repeats_itself(docs, rows):
     assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_draws_repeated_rows_each_for_itself(strange):
+    taken = mixing.mix_sources(strange).select(F.sum(mixing.words_taken())).first()[0]
+    assert sum(len((r.text or "").encode().split()) for r in mixing.mixed_documents(strange).collect()) == taken
+
+
 def test_exact_copies(docs, rows):
     groups = {}
     for r in rows:

@@ -99,10 +99,13 @@ def words_taken(draws: str = "draws") -> Column:
 
 def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17) -> DataFrame:
     """The mix itself, with the columns of `docs`: a document appears as often as it is drawn, sorted by
-    shard and by random place in it. Where only a part is drawn, words are joined by single spaces."""
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", F.xxhash64("text").alias("text_key"))
-    plan = mix_sources(keyed, levels, seed=seed, also=("text_key",)).select("doc_id", "text_key", "size", F.explode("draws").alias("draw"))
-    rows = looked_up(keyed, plan.withColumnRenamed("size", "n_words"), ["doc_id", "text_key"])
+    shard and by random place in it. Where only a part is drawn, words are joined by single spaces.
+
+    Rows equal in all columns are drawn each for itself and share one stored row."""
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", F.xxhash64(*docs.columns).alias("row_key"))
+    plan = mix_sources(keyed, levels, seed=seed, also=("row_key",))
+    plan = plan.select("row_key", F.col("size").alias("n_words"), F.explode("draws").alias("draw"))
+    rows = keyed.select("row", "text", "row_key").dropDuplicates(["row_key"]).join(plan, "row_key")
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("draw.words").cast("int"))
     text = F.when(F.col("draw.words") < F.col("n_words"), F.array_join(words, " ")).otherwise(F.col("text"))
     return (

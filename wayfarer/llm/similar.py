@@ -56,22 +56,22 @@ def _folded(maps: list[np.ndarray]) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """A row (doc_id, n_shingles, set_id, bitmap) per document, and rows (part, cells) with each task's counts."""
+    """A row (doc_id, text_key, n_shingles, set_id, bitmap) per document, and rows (part, cells) with each task's counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, cells = WordHashes(), np.zeros(CELLS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_id", "bitmap", "part", "cells"]
+        names = ["doc_id", "text_key", "n_shingles", "set_id", "bitmap", "part", "cells"]
         for rows in slices(batches, TEXT_RUN):
-            found = [shingles(t, n, hashes) for t in rows.column(1).to_pylist()]
+            found = [shingles(t, n, hashes) for t in rows.column(2).to_pylist()]
             cells += np.bincount((np.concatenate(found) >> np.uint64(44)).astype(np.int64), minlength=CELLS).astype(np.uint32)
             empty = [pa.nulls(len(found), k) for k in (pa.int32(), pa.binary())]
-            yield pa.record_batch([rows.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64()),
+            yield pa.record_batch([*rows.columns[:2], pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64()),
                                    pa.array([bitmap(f).tobytes() for f in found]), *empty], names)
         if cells.any():
-            empty = [*[pa.nulls(PARTS, pa.int64())] * 3, pa.nulls(PARTS, pa.binary())]
+            empty = [*[pa.nulls(PARTS, pa.int64())] * 4, pa.nulls(PARTS, pa.binary())]
             yield pa.record_batch([*empty, pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(cells, PARTS)])], names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, bitmap binary, part int, cells binary")
+    return docs.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_id long, bitmap binary, part int, cells binary")
 
 
 def _levels(counts: DataFrame) -> np.ndarray:
@@ -214,29 +214,36 @@ def _split_by_bitmaps(members: DataFrame) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+    """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links), text_key.
 
     Two documents link when their sets of word n-grams (A to Z in lower case) overlap by at least 80 % of
     their union. A document with fewer than `n` words has its whole sequence as one n-gram; without words,
     or with a null text, it has none and is linked with nothing. Rows without doc_id get no component of
-    their own but pass links on; repeated rows share theirs; an empty table gives no row; other columns are
-    ignored. Sets are told apart by 64-bit hashes.
+    their own but pass links on; repeated rows share theirs; rows of one doc_id with different texts are
+    linked each for itself, and `text_key`, Spark's xxhash64 of the text, tells them apart; an empty table
+    gives no row; other columns are ignored. Sets are told apart by 64-bit hashes.
 
     A component too large for one tile is dealt over several, each with the component's first set. Sets that
     are not in that set's class then go to all tiles, so that every pair outside the class meets.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = staged(_sets(docs, n), "sets")
-    rows = found.where("part is null").select("doc_id", "n_shingles", "set_id", "bitmap")
+    rows = found.where("part is null").select("doc_id", "text_key", "n_shingles", "set_id", "bitmap")
     levels = _levels(found.where("part is not null").select("part", "cells"))
     coarse = staged(connected_components(_coarse_edges(docs, n, levels)), "coarse")
 
-    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"))
+    # One row of each set lends its text; one without doc_id only where no other has the set.
+    lender = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    members = rows.groupBy("set_id").agg(
+        F.max(lender).alias("doc_id"), F.max_by("text_key", lender).alias("text_key"),
+        F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"),
+    )
     members = members.join(coarse, members["set_id"] == coarse["node"]).withColumnRenamed("component", "coarse")
     tiles = F.ceil(F.sum("n").over(Window.partitionBy("coarse")) / TILE).cast("int")
     split = staged(_split_by_bitmaps(members.select("coarse", "set_id", "n", "bitmap", tiles.alias("tiles"))), "split")
     groups = split.groupBy("coarse").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count("*").alias("sets"))
-    split = split.join(groups.where("sets > 1"), "coarse").join(members.select("set_id", "doc_id"), "set_id")
+    split = split.join(groups.where("sets > 1"), "coarse").join(members.select("set_id", "doc_id", "text_key"), "set_id")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -244,7 +251,7 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
             sets = [shingles(t, n, hashes) for t in rows.column(3).to_pylist()]
             yield pa.record_batch([*rows.columns[:3], pa.array([s.tobytes() for s in sets], pa.binary())], ["coarse", "tiles", "set_id", "shingles"])
 
-    texts = docs.join(split.select("doc_id", "coarse", "tiles", "set_id"), "doc_id").select("coarse", "tiles", "set_id", "text")
+    texts = docs.withColumn("doc_id", lender).join(split, ["doc_id", "text_key"]).select("coarse", "tiles", "set_id", "text")
     sets = staged(texts.mapInArrow(arrays, "coarse long, tiles int, set_id long, shingles binary"), "arrays")
     everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int").alias("tile")
@@ -268,7 +275,7 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
     classes = classes.join(labels, classes["set_id"] == labels["node"], "left").select("set_id", "least", label.alias("label"))
     least = classes.groupBy("label").agg(F.min("least").alias("component_id"))
     classes = classes.join(least, "label").select("set_id", "component_id")
-    return rows.join(classes, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(classes, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
