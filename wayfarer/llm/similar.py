@@ -49,10 +49,11 @@ def bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
-def _folded(maps: list[np.ndarray]) -> np.ndarray:
-    """Bitmaps at the width of the narrowest: halves of a wider one are added up, bit by bit without carry."""
-    width = min(map(len, maps))
-    return np.stack([np.bitwise_xor.reduce(m.reshape(-1, width), axis=0) for m in maps])
+def _apart(maps: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """In how many bits each bitmap differs from `own`; where they are half as wide, its halves are added up
+    bit by bit without carry."""
+    own = own if len(own) == maps.shape[1] else own[: maps.shape[1]] ^ own[maps.shape[1] :]
+    return np.bitwise_count(maps ^ own).sum(axis=1, dtype=np.int64)
 
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
@@ -166,16 +167,22 @@ def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarra
     """Merges the given classes of sets that are linked, or that may be by their bitmaps if `sets` is missing.
 
     Sets are taken by size, each against the smaller ones that it may be linked with and that are in other
-    classes, the closest bitmap first.
+    classes, the closest bitmap first. Bitmaps widen with size, so these have the set's own width or half of it.
     """
     order = np.argsort(size, kind="stable")
-    size, label, words = size[order].astype(np.int64), classes[order].copy(), _folded(maps)[order]
+    size, label, maps = size[order].astype(np.int64), classes[order].copy(), [maps[i] for i in order]
+    widths, begins = np.unique(list(map(len, maps)), return_index=True)
+    bands = {w: (a, np.stack(maps[a:b])) for w, a, b in zip(widths.tolist(), begins.tolist(), [*begins[1:].tolist(), len(maps)])}
     for i in range(1, len(order)):
         low = int(np.searchsorted(size[:i], -(-80 * size[i] // 100)))
         near = low + np.flatnonzero(label[low:i] != label[i])
         if not len(near):
             continue
-        apart = np.bitwise_count(words[near] ^ words[i]).sum(axis=1, dtype=np.int64)
+        begin, own = bands[len(maps[i])]
+        apart = _apart(own[near[near >= begin] - begin], maps[i])
+        if near[0] < begin:
+            begin_half, half = bands[len(maps[i]) // 2]
+            apart = np.concatenate([_apart(half[near[near < begin] - begin_half], maps[i]), apart])
         most = (size[near] + size[i] - apart) // 2
         fits = 100 * most >= 80 * (size[near] + size[i] - most)
         for j in near[fits][np.argsort(apart[fits], kind="stable")]:
@@ -202,7 +209,7 @@ def _tile_links(rows: DataFrame) -> DataFrame:
 
 
 def _split_by_bitmaps(members: DataFrame) -> DataFrame:
-    """Splits components (coarse, set_id, n, bitmap, tiles) that fit a tile into those their bitmaps allow."""
+    """Splits components (coarse, set_id, n, bitmap, tiles) whose bitmaps fit a tile into those their bitmaps allow."""
 
     def run(tile: pa.Table) -> pa.Table:
         maps = [np.frombuffer(m, np.uint64) for m in tile["bitmap"].to_pylist()]
@@ -240,7 +247,7 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
         F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"),
     )
     members = members.join(coarse, members["set_id"] == coarse["node"]).withColumnRenamed("component", "coarse")
-    tiles = F.ceil(F.sum("n").over(Window.partitionBy("coarse")) / TILE).cast("int")
+    tiles = F.ceil(F.sum(F.octet_length("bitmap")).over(Window.partitionBy("coarse")) / (8 * TILE)).cast("int")
     split = staged(_split_by_bitmaps(members.select("coarse", "set_id", "n", "bitmap", tiles.alias("tiles"))), "split")
     groups = split.groupBy("coarse").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count("*").alias("sets"))
     split = split.join(groups.where("sets > 1"), "coarse").join(members.select("set_id", "doc_id", "text_key"), "set_id")
