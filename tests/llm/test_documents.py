@@ -106,6 +106,25 @@ def test_similar_classes_over_several_tiles(docs, monkeypatch):
     assert {tuple(r) for r in similar.link_similar(docs).collect()} == want
 
 
+def test_edited_copies_of_one_text_never_meet_in_one_tile(spark, monkeypatch):
+    # made-up texts: each copy is similar to the original, but not to the other copies
+    rng = random.Random(4)
+    words = _words(rng, 200).split()
+    texts = [" ".join(f"new{i}" if k % 50 == i % 50 else w for k, w in enumerate(words)) for i in range(50)]
+    docs = spark.createDataFrame([*enumerate(texts, 1), (70, " ".join(words)), (80, _words(rng, 190))], "doc_id long, text string")
+    tiles, links = [], similar._tile_links
+
+    def watched(rows):
+        tiles.extend(r.n for r in rows.groupBy("coarse", "tile").agg((F.sum(F.octet_length("shingles")) / 8).alias("n")).collect())
+        return links(rows)
+
+    monkeypatch.setattr(similar, "TILE", 180)
+    monkeypatch.setattr(similar, "_tile_links", watched)
+    got = {r.doc_id: r.component_id for r in similar.link_similar(docs).collect()}
+    assert got == {**dict.fromkeys([*range(1, 51), 70], 1), 80: 80}
+    assert max(tiles) < 51 * 196 / 4 and sum(tiles) < 3 * 51 * 196
+
+
 def test_records_read_back_in_any_order(docs, rows, tmp_path):
     path, encode = _tokenizer("word_bpe_49k.json")
     index = records.write_records(docs, f"file://{tmp_path}/tokens", path, 2)

@@ -8,6 +8,9 @@
    their overlap from above. Tiles of bitmaps alone first split the components further; then tiles
    with the sorted n-grams intersect the pairs within the bound, until a set has joined every class it
    belongs to.
+4. A component too large for one tile is dealt over several, each with the component's central set, which
+   edited copies of one text all resemble. What is not in that set's class is cut into blocks by size, and
+   each two blocks whose sizes can match meet in a tile of their own.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.batches import slices
@@ -31,6 +34,8 @@ CELLS, PARTS = 1 << 20, 64
 #: N-grams that one tile holds, about 8 bytes each.
 TILE = 2_000_000
 TEXT_RUN = 4_000_000
+#: Sets from which the centre of a large component is taken, about.
+SAMPLE = 200
 
 
 def shingles(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
@@ -163,19 +168,23 @@ def _coarse_edges(docs: DataFrame, n: int, levels: np.ndarray) -> DataFrame:
     return found.repartition("key").sortWithinPartitions("key", "sizes").mapInArrow(link, "a long, b long")
 
 
-def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarray, sets: list[np.ndarray] | None = None) -> np.ndarray:
+def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarray, sets: list[np.ndarray] | None = None,
+                    blocks: np.ndarray | None = None) -> np.ndarray:
     """Merges the given classes of sets that are linked, or that may be by their bitmaps if `sets` is missing.
 
     Sets are taken by size, each against the smaller ones that it may be linked with and that are in other
     classes, the closest bitmap first. Bitmaps widen with size, so these have the set's own width or half of it.
+    If `blocks` names two blocks, only sets of different ones are compared.
     """
     order = np.argsort(size, kind="stable")
     size, label, maps = size[order].astype(np.int64), classes[order].copy(), [maps[i] for i in order]
+    side = blocks[order] if blocks is not None and (blocks != blocks[0]).any() else None
     widths, begins = np.unique(list(map(len, maps)), return_index=True)
     bands = {w: (a, np.stack(maps[a:b])) for w, a, b in zip(widths.tolist(), begins.tolist(), [*begins[1:].tolist(), len(maps)])}
     for i in range(1, len(order)):
         low = int(np.searchsorted(size[:i], -(-80 * size[i] // 100)))
-        near = low + np.flatnonzero(label[low:i] != label[i])
+        apart = label[low:i] != label[i]
+        near = low + np.flatnonzero(apart if side is None else apart & (side[low:i] != side[i]))
         if not len(near):
             continue
         begin, own = bands[len(maps[i])]
@@ -196,28 +205,91 @@ def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarra
     return out
 
 
+def _met(rows: DataFrame, weight: Column) -> DataFrame:
+    """Copies rows (coarse, set_id, n, main, ...) to a tile for each two blocks of a component that must meet.
+
+    A block holds sets of similar size and of a tile's weight at most. Sizes that can match lie in the same
+    band or in neighbouring ones, as bands are a little wider than the ratio of such sizes. Two blocks of
+    main sets, which are in one class already, need not meet.
+    """
+    rows = rows.withColumn("band", F.floor(F.log("n") / F.log(F.lit(1.26))))
+    counts = rows.groupBy("coarse", "band", "main").agg(F.ceil(F.sum(weight) / TILE).cast("int").alias("blocks"))
+    block = F.struct("band", "main", "part").alias("block")
+    each = counts.select("coarse", "band", "main", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part")).select("coarse", "band", block)
+    near = F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band")
+    pairs = each.select("coarse", near, F.col("block").alias("a")).join(each.withColumnRenamed("block", "b"), ["coarse", "band"])
+    pairs = pairs.where("not (a.main and b.main)").select("coarse", F.col("a").alias("block"), F.struct(F.least("a", "b"), F.greatest("a", "b")).alias("tile"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("part")
+    dealt = rows.join(counts, ["coarse", "band", "main"]).select(*rows.columns, part).withColumn("block", block)
+    return dealt.join(pairs, ["coarse", "block"]).withColumns({"block": F.xxhash64("block"), "tile": F.xxhash64("tile")}).drop("band", "main", "part")
+
+
 def _tile_links(rows: DataFrame) -> DataFrame:
-    """Edges (a, b) from each set to its class in a tile of (coarse, tile, set_id, class, shingles)."""
+    """Edges (a, b) from each set to its class in a tile of (coarse, tile, block, set_id, class, shingles)."""
 
     def run(tile: pa.Table) -> pa.Table:
         ids, first = np.unique(tile["set_id"].to_numpy(), return_index=True)
         sets = [np.frombuffer(tile["shingles"][int(i)].as_py(), np.uint64) for i in first]
-        found = similar_classes(np.array(list(map(len, sets))), list(map(bitmap, sets)), tile["class"].to_numpy()[first], sets)
+        classes, blocks = (tile[c].to_numpy()[first] for c in ("class", "block"))
+        found = similar_classes(np.array(list(map(len, sets))), list(map(bitmap, sets)), classes, sets, blocks)
         return pa.table({"a": ids, "b": found})
 
     return rows.groupBy("coarse", "tile").applyInArrow(run, "a long, b long")
 
 
 def _split_by_bitmaps(members: DataFrame) -> DataFrame:
-    """Splits components (coarse, set_id, n, bitmap, tiles) whose bitmaps fit a tile into those their bitmaps allow."""
+    """Splits components (coarse, set_id, n, bitmap, tiles) into those their bitmaps allow.
+
+    Where the bitmaps do not fit a tile, they meet block by block.
+    """
 
     def run(tile: pa.Table) -> pa.Table:
         maps = [np.frombuffer(m, np.uint64) for m in tile["bitmap"].to_pylist()]
-        found = similar_classes(tile["n"].to_numpy(), maps, tile["set_id"].to_numpy())
+        found = similar_classes(tile["n"].to_numpy(), maps, tile["set_id"].to_numpy(), blocks=tile["block"].to_numpy())
         return pa.table({"set_id": tile["set_id"], "coarse": pa.array(found), "n": tile["n"]})
 
-    split = members.where("tiles = 1").groupBy("coarse").applyInArrow(run, "set_id long, coarse long, n long")
-    return split.union(members.where("tiles > 1").select("set_id", "coarse", "n"))
+    kind = "set_id long, coarse long, n long"
+    split = members.where("tiles = 1").withColumn("block", F.lit(0)).groupBy("coarse").applyInArrow(run, kind)
+    large = members.where("tiles > 1").drop("tiles")
+    if large.isEmpty():
+        return split
+    met = _met(large.withColumn("main", F.lit(False)), F.octet_length("bitmap") / 8)
+    links = met.groupBy("coarse", "tile").applyInArrow(run, kind).select(F.col("set_id").alias("a"), F.col("coarse").alias("b"))
+    labels = connected_components(links)
+    large = large.select("set_id", "n").join(labels, large["set_id"] == labels["node"], "left")
+    return split.union(large.select("set_id", F.coalesce("component", "set_id"), "n"))
+
+
+def _folded(found: bytes, width: int) -> np.ndarray | None:
+    """The bitmap of a set's n-grams in `width` bytes, or None if its own is narrower."""
+    own = bitmap(np.frombuffer(found, np.uint64)).view(np.uint8)
+    return np.bitwise_xor.reduce(own.reshape(-1, width)) if len(own) >= width else None
+
+
+def _central_sets(large: DataFrame) -> DataFrame:
+    """(coarse, set_id): of each component the set whose bitmap is closest to what most of its sets have."""
+
+    def centre(sample: pa.Table) -> pa.Table:
+        sets = sample["shingles"].to_pylist()
+        widths, counts = np.unique([bitmap(np.frombuffer(s, np.uint64)).nbytes for s in sets], return_counts=True)
+        width = int(widths[counts.argmax()]) // 2  # similar sets have bitmaps at least half as wide
+        maps = [m for s in sets if (m := _folded(s, width)) is not None]
+        most = 2 * np.sum([np.unpackbits(m) for m in maps], axis=0) > len(maps)
+        return pa.table({"coarse": sample["coarse"][:1], "centre": pa.array([np.packbits(most).tobytes()])})
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            apart = []
+            for found, middle in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()):
+                own = _folded(found, len(middle))
+                apart.append(8 * len(middle) + 1 if own is None else int(np.bitwise_count(own ^ np.frombuffer(middle, np.uint8)).sum()))
+            yield pa.record_batch([*rows.columns[:2], pa.array(apart, pa.int64())], ["coarse", "set_id", "apart"])
+
+    sizes = large.groupBy("coarse").agg(F.ceil(F.count("*") / SAMPLE).alias("every"))
+    sample = large.join(sizes, "coarse").where((F.pmod(F.xxhash64("set_id"), "every") == 0) | (F.col("set_id") == F.col("coarse")))
+    centres = sample.select("coarse", "shingles").groupBy("coarse").applyInArrow(centre, "coarse long, centre binary")
+    measured = large.select("coarse", "set_id", "shingles").join(centres, "coarse").mapInArrow(measure, "coarse long, set_id long, apart long")
+    return measured.groupBy("coarse").agg(F.min_by("set_id", F.struct("apart", "set_id")).alias("set_id"))
 
 
 def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
@@ -229,9 +301,6 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
     their own but pass links on; repeated rows share theirs; rows of one doc_id with different texts are
     linked each for itself, and `text_key`, Spark's xxhash64 of the text, tells them apart; an empty table
     gives no row; other columns are ignored. Sets are told apart by 64-bit hashes.
-
-    A component too large for one tile is dealt over several, each with the component's first set. Sets that
-    are not in that set's class then go to all tiles, so that every pair outside the class meets.
     """
     text = F.col("text").cast("string")
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -246,9 +315,9 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
         F.max(lender).alias("doc_id"), F.max_by("text_key", lender).alias("text_key"),
         F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"),
     )
-    members = members.join(coarse, members["set_id"] == coarse["node"]).withColumnRenamed("component", "coarse")
-    tiles = F.ceil(F.sum(F.octet_length("bitmap")).over(Window.partitionBy("coarse")) / (8 * TILE)).cast("int")
-    split = staged(_split_by_bitmaps(members.select("coarse", "set_id", "n", "bitmap", tiles.alias("tiles"))), "split")
+    members = staged(members.join(coarse, members["set_id"] == coarse["node"]).drop("node").withColumnRenamed("component", "coarse"), "members")
+    tiles = members.groupBy("coarse").agg(F.ceil(F.sum(F.octet_length("bitmap")) / (8 * TILE)).cast("int").alias("tiles"))
+    split = staged(_split_by_bitmaps(members.join(tiles, "coarse").select("coarse", "set_id", "n", "bitmap", "tiles")), "split")
     groups = split.groupBy("coarse").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"), F.count("*").alias("sets"))
     split = split.join(groups.where("sets > 1"), "coarse").join(members.select("set_id", "doc_id", "text_key"), "set_id")
 
@@ -260,21 +329,23 @@ def link_similar(docs: DataFrame, n: int = 5) -> DataFrame:
 
     texts = docs.withColumn("doc_id", lender).join(split, ["doc_id", "text_key"]).select("coarse", "tiles", "set_id", "text")
     sets = staged(texts.mapInArrow(arrays, "coarse long, tiles int, set_id long, shingles binary"), "arrays")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int").alias("tile")
-    columns = ["coarse", "set_id", F.col("set_id").alias("class"), "shingles"]
-    first = sets.where((F.col("tiles") > 1) & (F.col("set_id") == F.col("coarse"))).select(*columns, everywhere)
-    links = staged(_tile_links(sets.select(*columns, own).union(first)), "links")
+    columns = ["coarse", "set_id", F.col("set_id").alias("class"), "shingles", F.lit(0).alias("block")]
+    dealt, large = sets.select(*columns, own), sets.where("tiles > 1")
+    several = not large.isEmpty()
+    if several:
+        central = staged(_central_sets(large), "central")
+        everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+        dealt = dealt.union(large.join(central, ["coarse", "set_id"]).select(*columns, everywhere))
+    links = staged(_tile_links(dealt), "links")
     labels = staged(connected_components(links), "labels")
-    large = sets.where("tiles > 1")
-    if not large.isEmpty():
+    if several:
         known = large.join(labels, large["set_id"] == labels["node"], "left")
-        known = known.select("coarse", "tiles", "set_id", F.coalesce("component", "set_id").alias("class"), "shingles")
-        main = known.where("set_id = coarse").select("coarse", F.col("class").alias("main"))
-        known = known.join(main, "coarse")
-        columns = ["coarse", "set_id", "class", "shingles"]
-        others = known.where(F.col("class") != F.col("main")).select(*columns, everywhere)
-        links = links.union(_tile_links(known.select(*columns, own).union(others)))
+        known = known.select("coarse", "set_id", F.coalesce("component", "set_id").alias("class"), "shingles")
+        main = central.join(labels, central["set_id"] == labels["node"], "left").select("coarse", F.coalesce("component", "set_id").alias("main"))
+        size = (F.octet_length("shingles") / 8).cast("long")
+        known = known.join(main, "coarse").withColumns({"n": size, "main": F.col("class") == F.col("main")})
+        links = links.union(_tile_links(_met(known, F.col("n"))))
         labels = staged(connected_components(links), "labels")
 
     label = F.coalesce("component", "set_id")
