@@ -166,7 +166,7 @@ def test_exact_copies(docs, rows):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(max(g) for g in groups.values())
 
 
-def test_repeated_passages(docs, rows):
+def _without_repeats(rows) -> dict[int, tuple]:
     seen, want = set(), {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -177,8 +177,30 @@ def test_repeated_passages(docs, rows):
                 gone[i : i + 50] = True
         seen.update(own)
         want[doc_id] = (len(data), int(gone.sum()), hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest())
+    return want
+
+
+def test_repeated_passages(docs, rows):
     got = repeats.repeated_spans(docs).collect()
-    assert {r.doc_id: (r.n_bytes, sum(s.end - s.first for s in r.spans), r.kept_sha256) for r in got} == want
+    assert {r.doc_id: (r.n_bytes, sum(s.end - s.first for s in r.spans), r.kept_sha256) for r in got} == _without_repeats(rows)
+
+
+def test_a_passage_in_most_texts_is_not_gathered_in_one_task(spark, monkeypatch):
+    # made-up texts: one line in each, between words of its own
+    rng = random.Random(6)
+    line = _words(rng, 30)
+    rows = [(i, f"{_words(rng, 20)} {line} {_words(rng, 20)}") for i in range(80)] + [(80, "ab" * 60), (81, "x" + "ab" * 50)]
+    most, first_owners = [], repeats._first_owners
+
+    def watched(pieces, *rest):
+        most.append(pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return first_owners(pieces, *rest)
+
+    monkeypatch.setattr(repeats, "SHARD", 1000)
+    monkeypatch.setattr(repeats, "_first_owners", watched)
+    got = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, sum(s.end - s.first for s in r.spans), r.kept_sha256) for r in got} == _without_repeats(rows)
+    assert most and max(most) <= 1000
 
 
 def test_shards_are_even_and_slots_gapless(docs, rows):

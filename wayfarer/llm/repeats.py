@@ -8,6 +8,8 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 3. Neighbouring strings with the same such anchor form a piece of text. Equal pieces are merged, keeping
    the first owner, and pieces with the same anchor meet in one partition. There suffix arrays of a few
    megabytes each, merged by binary search, give the first owner of every string.
+4. An anchor with more text than one suffix array takes, such as that of a licence line, has its strings
+   dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -150,6 +152,42 @@ def _first_owners(pieces: DataFrame, length: int, parts: int) -> DataFrame:
     return merged.where("alike > 1 or owner < last").mapInArrow(run, "anchor long, piece_key long, owners binary")
 
 
+def _frequent_anchors(pieces: DataFrame) -> DataFrame:
+    """Anchors whose pieces have more text than goes under one suffix array."""
+    return pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > SHARD).select("anchor")
+
+
+def _owners_by_string(pieces: DataFrame, length: int) -> DataFrame:
+    """What `_first_owners` gives, but each string is looked up by its hash, so no task holds an anchor's pieces."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, TEXT_RUN // 16, "piece"):
+            texts = rows.column("piece").to_pylist()
+            sizes = np.array([len(t) - length + 1 for t in texts])
+            strings = [xxhash.xxh3_64_intdigest(t[i : i + length]) >> 1 for t, n in zip(texts, sizes.tolist()) for i in range(n)]
+            places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            own = [np.repeat(x, sizes) for x in (*(rows.column(c).to_numpy() for c in ("anchor", "piece_key", "owner", "last")), sizes)]
+            yield pa.record_batch([*map(pa.array, own), pa.array(places), pa.array(strings, pa.int64())], names)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            blobs = []
+            for size, found in zip(rows.column("size").to_pylist(), rows.column("found").to_pylist()):
+                owners = np.full(size, np.iinfo(np.int64).max)  # of these strings no document loses any
+                owners[[f["place"] for f in found]] = [f["least"] for f in found]
+                blobs.append(owners.tobytes())
+            yield pa.record_batch([rows.column("anchor"), rows.column("piece_key"), pa.array(blobs, pa.binary())], ["anchor", "piece_key", "owners"])
+
+    names = ["anchor", "piece_key", "owner", "last", "size", "place", "string"]
+    merged = pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    strings = staged(merged.mapInArrow(cut, ", ".join(f"{c} long" for c in names)), "strings")
+    repeated = strings.groupBy("anchor", "string").agg(F.min("owner").alias("least"), F.max("last").alias("most")).where("least < most").drop("most")
+    # Written at once, so that Spark may split the join where one string is in very many pieces.
+    found = staged(strings.join(repeated, ["anchor", "string"]).where("least < last").select("anchor", "piece_key", "size", "place", "least"), "found")
+    found = found.groupBy("anchor", "piece_key", "size").agg(F.collect_list(F.struct("place", "least")).alias("found"))
+    return found.mapInArrow(listed, "anchor long, piece_key long, owners binary")
+
+
 def _cut_texts(found: DataFrame, length: int) -> DataFrame:
     """Spans and the checksum of what stays, for texts with the pieces that hold repeated strings."""
 
@@ -177,7 +215,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts are judged as UTF-8 on the input, not on what is left, and matches never cross documents. Null texts
     count as empty. Rows without doc_id have no order, so they lose nothing and take nothing from others;
     rows that repeat a doc_id keep what they share with each other. An empty table gives no row; other columns
-    are ignored. Texts, and pieces with the same anchor, are told apart by 64-bit hashes.
+    are ignored. Texts, and pieces or strings with the same anchor, are told apart by 64-bit hashes.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
@@ -189,7 +227,13 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     wanted = shared.groupBy("text_key").agg(F.collect_list("code").alias("shared")).join(first, "text_key").select(F.col("first_id").alias("doc_id"), "shared")
     texts = staged(rows.select("doc_id", "bytes").join(wanted, "doc_id"), "repeating")
     pieces = staged(_pieces(texts, length, parts), "pieces")
-    owners = staged(_first_owners(pieces, length, parts), "owners")
+    frequent = staged(_frequent_anchors(pieces), "frequent")
+    if frequent.isEmpty():
+        owners = staged(_first_owners(pieces, length, parts), "owners")
+    else:
+        frequent = F.broadcast(frequent)  # one anchor for each SHARD bytes of pieces at most
+        usual = _first_owners(pieces.join(frequent, "anchor", "left_anti"), length, parts)
+        owners = staged(usual.union(_owners_by_string(pieces.join(frequent, "anchor", "left_semi"), length)), "owners")
     hits = pieces.select("doc_id", "start", "anchor", "piece_key").join(owners, ["anchor", "piece_key"])
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "owners")).alias("pieces"))
     cut = staged(_cut_texts(texts.select("doc_id", "bytes").join(hits, "doc_id"), length), "cut")
