@@ -223,6 +223,17 @@ def test_rule_bound_is_exact():
     assert rules.certified_cutoff([500] + [0] * 200, [0] * 150 + [5] + [0] * 50, 0.05, 0.01) == 150
 
 
+def test_rules_together_spare_good_documents(spark):
+    # made-up measures: three rules would each reject other good documents, 3 % of them; the last one none
+    rows = [(i, 100, 1000, 400 * (i % 100 < 3), 0, 40 * (3 <= i % 100 < 6), 400 * (6 <= i % 100 < 9), 0, 1) for i in range(2000)]
+    rows += [(i, 100, 1000, 400, 0, 40, 400, 400, 0) for i in range(2000, 2400)]
+    known = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in ["doc_id", *rules.MEASURES, "quality"]))
+    measures = known.drop("quality")
+    kept = rules.apply_rules(measures, rules.certified_rules(measures, known)).where("kept").join(known.select("doc_id", "quality"), "doc_id")
+    counts = {r.quality: r["count"] for r in kept.groupBy("quality").count().collect()}
+    assert counts[1] >= 0.95 * 2000 and 0 not in counts
+
+
 def test_classifiers_on_unseen_documents():
     rng = random.Random(3)
     good = [_words(rng, 60) + "\n" + _words(rng, 40) for _ in range(160)]

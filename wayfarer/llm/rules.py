@@ -109,8 +109,9 @@ def _step(value: Column) -> Column:
 def certified_rules(measures: DataFrame, labels: DataFrame, limit: float = 0.05, risk: float = 0.05) -> dict[tuple[str, int], int]:
     """Cutoffs by rule and length class from all labelled documents.
 
-    With probability 1 - `risk` no rule rejects more than `limit` of the good documents of a class; the
-    risk is shared evenly among all rules and classes. A class with too few labels gets no cutoff.
+    With probability 1 - `risk` the rules together reject at most `limit` of the good documents of each class.
+    The limit is shared evenly among the rules, the risk among all rules and classes. A class with too few
+    labels gets no cutoff.
     """
     known = measures.join(labels.select("doc_id", "quality").dropna(), "doc_id")
     steps = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), _step(F.expr(value)).alias("step")) for name, value in RULES.items())))
@@ -120,7 +121,7 @@ def certified_rules(measures: DataFrame, labels: DataFrame, limit: float = 0.05,
         good, bad = table.setdefault((row["rule"], row["stratum"]), ([0] * (STEPS + 1), [0] * (STEPS + 1)))
         (good if row["quality"] else bad)[row["step"]] += row["count"]
     share = risk / (len(RULES) * (len(LENGTHS) + 1))
-    cutoffs = {key: certified_cutoff(*counts, limit, share) for key, counts in table.items()}
+    cutoffs = {key: certified_cutoff(*counts, limit / len(RULES), share) for key, counts in table.items()}
     return {key: step for key, step in cutoffs.items() if step is not None}
 
 
