@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,7 +104,10 @@ def _scan(runs: DataFrame, marks: np.ndarray, step: int, shards: int, longest: i
     A phrase is counted from the step `since` on, when both phrases of one word less are marked, for one full cycle.
     """
 
+    packed = zlib.compress(marks, 1)  # most of them are alike
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.frombuffer(zlib.decompress(packed), np.uint8)
         for row in _rows(batches):
             since = None
             for size, phrases, inside in _by_length(row, longest):
