@@ -281,7 +281,7 @@ def test_rule_lists(spark, root, spec):
                     obj = [(k, value if k == key else v) for k, v in obj]
         want[(row.topic, row.partition_id, row.msg_offset, _canon(obj, top=True))] += 1
     got = Counter((r.topic, r.partition_id, r.msg_offset, _pairs(r.value))
-                  for r in topic_queries.rule_chain(spark, root, spec).collect())
+                  for r in topic_queries.rule_chains(spark, root, [spec]).collect())
     assert got == want
 
 
@@ -307,3 +307,70 @@ def test_topic_landing(spark, root):
     outbound = spark.read.parquet(os.path.join(root, "sync_topic.parquet")).where("topic = 'kcbq-topic'")
     got = spark_rows(topic_streams.accepted_rows(topic_streams.landing_check(outbound, declared)))
     assert got == want
+
+
+INT_RANGE = {schemas.T.IntegerType(): 2 ** 31, schemas.T.LongType(): 2 ** 63}
+
+
+def _searches(root):
+    """(record, values, fits) of each record of the search table's topic; values are None without an integral id."""
+    for row in load(root, "sync_topic").itertuples(index=False):
+        if row.topic == "in-jdbcavrotable":
+            obj = parse(row.msg_value)
+            values, fits = typed(obj, schemas.SEARCH_FIELDS, truncate=()) if obj is not None else ({"id": None}, False)
+            for name, kind in schemas.SEARCH_FIELDS:
+                if isinstance(values.get(name), int) and not -INT_RANGE[kind] <= values[name] < INT_RANGE[kind]:
+                    values[name], fits = None, False
+            yield row, values if values["id"] is not None else None, fits
+
+
+def test_search_table_from_topic(spark, root):
+    from wayfarer.operators import topic_rows
+    from wayfarer.plans import topic_queries
+
+    newest, refused = {}, 0
+    for row, values, fits in _searches(root):
+        if values is None or not fits:
+            refused += 1
+            continue
+        at = (row.ts, row.partition_id, row.msg_offset)
+        if values["id"] not in newest or newest[values["id"]][0] < at:
+            newest[values["id"]] = at, norm(tuple(values.values()))
+    records = topic_rows.typed_searches(topic_queries.table_records(spark, root))
+    assert spark_rows(topic_rows.newest_searches(records)) == Counter(v for _, v in newest.values())
+    assert topic_rows.refused_searches(records).count() == refused
+
+
+def test_sync_reconciliation(spark, root):
+    from wayfarer.plans import topic_queries
+
+    table = {}
+    for row in spark.read.parquet(os.path.join(root, "search_log.parquet")).select(*schemas.SEARCH_COLUMNS).collect():
+        table.setdefault(row.id, tuple(row))
+    found, topic = {}, set()
+    for _, values, fits in _searches(root):
+        if values is not None:
+            topic.add(values["id"])
+            if values["id"] not in table:
+                found[values["id"]] = "not_in_table"
+            elif not fits or tuple(values[c] for c in schemas.SEARCH_COLUMNS) != table[values["id"]]:
+                found[values["id"]] = "differs"
+    found |= dict.fromkeys(table.keys() - topic, "not_on_topic")
+    got = topic_queries.sync_reconciliation(spark, root).collect()
+    assert {r.id: r.finding for r in got} == found and len(got) == len(found)
+
+
+def test_late_messages_are_recovered_once(spark, root):
+    lookup = Counter(load(root, "search_log")["id"])
+    latest, pairs = None, defaultdict(list)
+    for seq, rows in load(root, "search_messages").sort_values("recv_seq").groupby("recv_seq"):
+        for row in rows.itertuples(index=False):
+            obj, start = parse(row.payload), minute(row.publish_time)
+            values, fits = typed(obj, MESSAGE_FIELDS) if obj is not None else ({"id": None}, False)
+            if fits and values["id"] is not None:
+                late = latest is not None and norm(latest) >= start + dt.timedelta(minutes=1)
+                pairs[start, values["id"]].append((late, norm(tuple(values.values()))))
+        latest = max(filter(None, [latest, *rows.publish_time.map(lambda t: t.to_pydatetime())]))
+    want = Counter(found[0][1] for (_, i), found in pairs.items() if len(found) == 1 and found[0][0] and lookup[i] == 1)
+    got = mq.late_message_recovery(spark, root)
+    assert spark_rows(got.select(*schemas.MESSAGE_COLUMNS)) == want

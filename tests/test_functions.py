@@ -255,7 +255,7 @@ def test_limit_rows_ordered_and_unordered(spark):
 # Made-up payloads that a lenient parser takes for objects.
 NOT_OBJECTS = [
     '{"id":7} trailing', '{"id":7}{"id":8}', "{'id':7}", '{"id":7,"orig_destination_distance":NaN}',
-    '{"id":7},"w":1', '{"id":7}}', '{"id":7},"v":{"id":8}', '[{"id":7}]', '{"id":7', "", "7",
+    '{"id":7},"w":1', '{"id":7},"end":1} trailing', '{"id":7}] trailing', '{"id":7}}', '{"id":7},"v":{"id":8}', '[{"id":7}]', '{"id":7', "", "7",
 ]
 
 
@@ -288,3 +288,43 @@ def test_conform_refuses_inexact_values(spark, ansi):
                 conform(spark.createDataFrame(rows, f"a {kind}"), target).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+# Made-up records that name a key twice; the last value stands, in the first one's place.
+REPEATED = ['{"id":5,"a":1,"id":7,"a":2}', '{"id":7,"a":{"x":1,"x":2}}']
+
+
+@pytest.mark.parametrize("payload, a", zip(REPEATED, (2.0, [("x", 2.0)])))
+def test_repeated_keys_stop_no_job(spark, payload, a):
+    from wayfarer.streaming import topics
+
+    msgs = _msgs(spark, [(1, "2025-06-01 00:00:10", payload)])
+    keyed = enrich.key_messages(msgs)
+    assert [(r.id, r.key_error) for r in keyed.collect()] == [(7, None)]
+    assert [r.reason for r in mq.parse_records(msgs).collect()] == [None]
+    log = spark.createDataFrame([(7, 1, None, 3)], "id long, user_location_country int, user_location_region int, user_location_city int")
+    merged = parsed(enrich.merge_with_location(keyed, log).first().merged)
+    assert merged[:2] == [("id", 7.0), ("a", a)] and merged[3] == ("user_location_region", None)
+    records = msgs.selectExpr("'k' msg_key", "payload msg_value", "'t' topic", "1 partition_id", "1 msg_offset", "publish_time ts")
+    fill = rules.compile_rules([("default", {"excess": "default"})])
+    assert parsed(topics.republish(records, fill).first().msg_value) == [("id", 7.0), ("a", a), ("excess", "default")]
+    landing = topics.landing_check(records, spark.createDataFrame([], "id long").schema)
+    assert [r.reason for r in landing.collect()] == ["unknown_field"]
+
+
+def test_daily_growth_of_a_restarting_counter(spark):
+    hour = dt.timedelta(hours=1)
+    start = dt.datetime(2025, 6, 1, 3, tzinfo=dt.timezone.utc)
+    # made-up counters: one that restarts, one over two days with a gap, and points that do not count
+    points = [("a", start + i * hour / 4, v) for i, v in enumerate([5.0, 8.0, 8.0, 2.0])] + [("a", start, 4.0), ("a", start + 9 * hour, None)]
+    points += [("b", start, 10.0), ("b", start + 30 * hour, 25.0), ("b", start + 31 * hour, 25.0)]
+    rows = [(metrics.WRITE_COUNTER, metrics.JOB_RUN, *p) for p in points] + [("other", metrics.JOB_RUN, "a", start, 99.0)]
+    df = spark.createDataFrame(rows * 2, "metric string, resource_type string, series_id string, ts timestamp, value double")
+    assert {(r.day.day, r.added) for r in metrics.added_per_day(df).collect()} == {(1, 20.0), (2, 15.0)}
+
+
+def test_user_share_counts_each_search_once(spark):
+    # made-up searches: id, destination, hotel, user
+    rows = [(1, 1, 5, 7), (1, 1, 5, 7), (2, 1, 5, 8), (3, 1, None, None), (4, 1, 6, 9), (5, None, None, 7), (6, 2, 5, 8)]
+    df = spark.createDataFrame(rows, "id long, srch_destination_id int, hotel_id long, user_id int")
+    assert {tuple(r) for r in distinct.user_share(df, 7).collect()} == {(1, 0.25, 0.5), (None, 1.0, None), (2, 0.0, 0.0)}

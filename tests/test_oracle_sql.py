@@ -24,6 +24,8 @@ CASES = [
     (mt.metric_align_max, mt.METRIC_ALIGN_MAX_SQL),
     (mt.metric_reduce_max, mt.METRIC_REDUCE_MAX_SQL),
     (mt.metric_first_point, mt.METRIC_FIRST_POINT_SQL),
+    (mt.rows_written_per_day, mt.ROWS_WRITTEN_PER_DAY_SQL),
+    (sq.hotel_search_share, sq.HOTEL_SEARCH_SHARE_SQL),
     (ex.format_sql_dates, ex.FORMAT_SQL_DATES_SQL),
     (ex.export_status_latest, ex.EXPORT_STATUS_LATEST_SQL),
     (ex.export_status_changes, ex.EXPORT_STATUS_CHANGES_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -13,7 +14,7 @@ from compare import spark_rows
 from wayfarer import schemas
 from wayfarer.operators.metrics import WRITE_COUNTER
 from wayfarer.plans import jobs, sync
-from wayfarer.sinks import tables
+from wayfarer.sinks import files, tables
 from wayfarer.sinks.avro import write_avro
 from wayfarer.sinks.jdbc import ColumnMismatchError, insert_rows
 from wayfarer.sources.jdbc import table_schema
@@ -179,13 +180,13 @@ def test_daily_landing_refuses_and_replays_once(spark, database):
     with pytest.raises(sync.UnknownFieldError):
         sync.land_daily(rows.withColumn("modified", F.lit(1)), target, F.lit("2025-06-01").cast("date"))
     land = sync.sync_lander(spark, target, [("default", {"excess": "default"})], F.lit("2025-06-01").cast("date"))
-    land(rows.limit(1), 1, None, 2)  # an attempt that stopped half-way
-    land.replay(rows, 1, None, 2)
-    land.replay(rows, 1, None, 2)  # nothing is missing any more
+    tables.write_table(rows.limit(1).withColumn("ingest_date", F.lit("2025-06-01").cast("date")), target)  # another writer's
+    land(rows, 1, None, 2)
+    land(rows, 1, None, 2)  # the same poll again
     got = sorted((r.id, r.excess, str(r.ingest_date)) for r in spark.table(target).collect())
-    assert got == [(1, "a", "2025-06-01"), (2, "default", "2025-06-01")]
+    assert got == [(1, "a", "2025-06-01"), (1, "a", "2025-06-01"), (2, "default", "2025-06-01")]
     land(rows.limit(1), 2, 0, 1)  # a new range lands beside rows with its ids
-    assert spark.table(target).count() == 3
+    assert spark.table(target).count() == 4
 
 
 def test_topic_publish_replay_replaces_its_poll(spark, folder):
@@ -222,3 +223,71 @@ def test_loads_record_how_many_rows_they_wrote(spark, sf0001, folder, database,
     jobs.daily_export_reload(spark, derby, "LOG", f"{folder}/days", "2025-06-15", f"{database}.day", points, "daily")
     assert sorted((r.metric, r.series_id, r.value) for r in spark.table(points).collect()) == [
         (WRITE_COUNTER, "daily", 5.0), (WRITE_COUNTER, "load", 3.0)]
+
+
+@pytest.mark.parametrize("part", [None, "day"])
+def test_an_append_that_stops_midway_is_finished_by_the_next(spark, database, monkeypatch, part):
+    target = f"{database}.once"
+    rows = spark.range(40).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("a b:"), F.col("id") % 3)).alias("day")).repartition(4)
+    tables.create_table(spark, target, rows.schema, [part] if part else None)
+    moved, move = [], files.move
+
+    def failing(spark, source, to):
+        if len(moved) == 3:
+            raise OSError("the driver is lost")
+        moved.append(to)
+        move(spark, source, to)
+
+    monkeypatch.setattr(files, "move", failing)
+    with pytest.raises(OSError):
+        tables.append_once(rows, target, "first")
+    monkeypatch.setattr(files, "move", move)
+    rows.limit(5).write.insertInto(target)
+    for _ in range(2):
+        tables.append_once(rows.limit(0), target, "first")
+    assert spark.table(target).count() == 45 and spark.table(target).distinct().count() == 40
+    tables.append_once(rows, target, "second")
+    assert spark.table(target).count() == 85
+
+
+def test_a_replaced_table_switches_whole(spark, database):
+    target = f"{database}.switched"
+    tables.replace_table(spark.range(3), target)
+    reader = spark.table(target)
+    tables.replace_table(spark.range(10, 15), target)
+    assert reader.count() == 3 and spark.table(target).count() == 5
+
+    def fails(x):
+        raise ValueError("a task fails")
+
+    with pytest.raises(Exception):
+        tables.replace_table(spark.range(9).select(F.udf(fails, "long")("id").alias("id")), target)
+    spark.catalog.refreshTable(target)
+    assert spark.table(target).count() == 5
+    with pytest.raises(tables.TableWriteError):
+        tables.replace_table(spark.range(3).withColumn("more", F.lit(1)), target)
+
+
+def test_rebuilt_search_table_keeps_good_records(spark, database):
+    # made-up records: an older good one, a newer refused one, and a redelivery
+    values = [(1, '{"id":7,"channel":1,"srch_ci":"x"}'), (2, '{"id":7.0,"channel":2,"other":{}}'), (3, '{"id":7,"channel":"3"}'), (4, '{"id":7'), (5, '{"id":8.5}')]
+    rows = [("t", 1, n, None, v, dt.datetime(2025, 6, 1, 0, n)) for n, v in values + values[:2]]
+    records = spark.createDataFrame(rows, "topic string, partition_id int, msg_offset long, msg_key string, msg_value string, ts timestamp")
+    sync.rebuild_from_topic(records, f"{database}.rebuilt", f"{database}.refused")
+    assert [(r.id, r.channel, r.srch_ci) for r in spark.table(f"{database}.rebuilt").collect()] == [(7, 2, None)]
+    assert {(r.msg_offset, r.reason) for r in spark.table(f"{database}.refused").collect()} == {(3, "bad_type"), (4, "not_json"), (5, "bad_id")}
+
+
+def test_late_recovery_repeats_nothing(spark, database):
+    from wayfarer.streaming import enrich_stream
+
+    target = f"{database}.enriched"
+    enrich_stream.create_outputs(spark, target, f"{database}.enrich_refused")
+    # made-up messages: 1 is on time, 2 and a copy of 1 come late
+    times = [(1, 0, 1), (2, 5, 9), (3, 1, 2), (4, 0, 1)]
+    rows = [(n, f"m{n}", dt.datetime(2025, 6, 1, 0, m), f'{{"id":{i}}}') for n, m, i in times]
+    messages = spark.createDataFrame(rows, "recv_seq long, msg_id string, publish_time timestamp, payload string")
+    lookup = spark.createDataFrame([(i, i, i, i) for i in (1, 2, 9)], "id long, user_location_country int, user_location_region int, user_location_city int")
+    for _ in range(2):
+        enrich_stream.recover_late(messages, lookup, target)
+    assert [(r.id, r.user_location_city) for r in enrich_stream.enriched(spark, target).collect()] == [(2, 2)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,25 +30,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_CORRUPT = "_corrupt_record"
-_STRICT = {
-    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Spark's setting under which the last value of a repeated key stands, rather than an error.
+_LAST_KEY_STANDS = "spark.sql.variant.allowDuplicateKeys"
+_SEAL = "_seal"
 
 
 def strict_object(text: Column | str, kind: str) -> Column:
     """A JSON object text as the DDL type ``kind``; null unless the text is one valid JSON object.
 
-    Parsers stop at the end of the first value. The text is therefore parsed as
-    the first of two fields, which are the only ones if nothing follows it.
+    ``kind`` is ``variant``, ``map<string,variant>`` or a struct of fields to pick out. Of a key that repeats,
+    at the top or deeper, the last value stands, as in most JSON readers; a map still lists both.
+
+    Parsers stop at the end of the first value. The text is therefore parsed as the first of two elements of an
+    array, the second of which holds the text's own hash: nothing but one whole value leaves both in their places.
     """
     text = _col(text)
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
-    parsed = F.from_json(wrapped, f"v {kind}, end int, {_CORRUPT} string", _STRICT)
-    whole = F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))
-    valid = text.rlike(r"^\s*\{") & whole & parsed[_CORRUPT].isNull()
-    return F.when(valid, parsed["v"])
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set(_LAST_KEY_STANDS, "true")
+    sealed = kind.replace("struct<", f"struct<`{_SEAL}`: bigint, ", 1)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<{sealed}>", _STRICT)
+    last = F.get(parsed, F.lit(1))
+    if kind == "variant":
+        whole = text.rlike(r"^\s*\{") & (F.try_variant_get(last, f"$.{_SEAL}", "bigint") == F.xxhash64(text))
+    elif kind == OBJECT_MAP:
+        whole = F.try_variant_get(F.element_at(last, _SEAL), "$", "bigint") == F.xxhash64(text)
+    else:
+        whole = last[_SEAL] == F.xxhash64(text)
+    return F.when((F.size(parsed) == 2) & whole, F.get(parsed, F.lit(0)))
 
 
 def parse_object(text: Column | str) -> Column:
@@ -86,8 +97,19 @@ def to_json_object(columns: list[str]) -> Column:
 
 
 def object_map(text: Column | str) -> Column:
-    """A JSON object text as ``map<string, variant>`` in key order; null if not a valid object."""
-    return strict_object(text, OBJECT_MAP)
+    """A JSON object text as ``map<string, variant>`` in key order; null if not a valid object.
+
+    A key that repeats keeps its first place and its last value.
+    """
+    def last_values(obj: Column) -> Column:
+        keys = F.array_distinct(F.map_keys(obj))
+        entries = F.map_entries(obj)
+        once = F.map_from_entries(F.transform(keys, lambda k: F.struct(
+            k.alias("key"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"))))
+        return F.when(F.size(keys) < F.size(F.map_keys(obj)), once).otherwise(obj)
+
+    # Over an array of one element, so that the text is parsed once for all the places that use it.
+    return F.get(F.transform(F.array(strict_object(text, OBJECT_MAP)), last_values), F.lit(0))
 
 
 def columns_map(columns: list[str]) -> Column:

@@ -50,6 +50,28 @@ def count_distinct_by(df: DataFrame, key: str, column: str, out: str = "unique_c
     return pairs.groupBy(key).agg(F.count(F.col(column)).alias(out))
 
 
+def user_share(searches: DataFrame, user_id: int, key: str = "srch_destination_id", item: str = "hotel_id") -> DataFrame:
+    """Per ``key`` value (null is one group), one user's share of the searches and of the distinct ``item`` values.
+
+    ``search_share`` counts distinct search ids; searches of unknown users count in the total only. ``item_share``
+    counts distinct non-null items, also those that others searched too, and is null where there are none.
+    Copies of a search become one row first; then each key and item becomes one row with the counts and the
+    mark of the user, so a key that holds a large share of the searches is spread over its items.
+    """
+    columns = F.struct(key, item, "user_id")
+    once = searches.groupBy("id").agg(F.min(columns).alias("s")).select("s.*")
+    own = F.coalesce(F.col("user_id") == user_id, F.lit(False)).cast("long")
+    items = once.groupBy(key, item).agg(F.count(F.lit(1)).alias("searches"), F.sum(own).alias("own"))
+    shares = items.groupBy(key).agg(
+        F.sum("searches").alias("searches"), F.sum("own").alias("own"),
+        F.count(item).alias("items"), F.count(F.when(F.col("own") > 0, F.col(item))).alias("own_items"),
+    )
+    return shares.select(
+        key, (F.col("own") / F.col("searches")).alias("search_share"),
+        F.try_divide("own_items", "items").alias("item_share"),
+    )
+
+
 def approx_distinct(df: DataFrame, column: str, out: str = "approx_unique_count", lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: an HLL-sketch estimate of the distinct non-null values of ``column``.
 

@@ -153,6 +153,12 @@ def stream_location_enrich_replay(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enriched_rows(enrich.checked_pairs(parsed.where("good"), lookup(spark, root)))
 
 
+def late_message_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched rows of late messages whose window and id the stream enrichment had no message for."""
+    parsed = enrich.parse_messages(windows.flag_late(messages(spark, root)))
+    return enrich.recovered_rows(parsed, lookup(spark, root))
+
+
 def collect_window_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per window: every remaining message's id, sorted, copies kept."""
     return enrich.window_ids(on_time_messages(spark, root).where("good"))

@@ -68,3 +68,19 @@ METRIC_FIRST_POINT_SQL = _BUCKETS_SQL + (
     "SELECT max(value) AS value FROM b WHERE bucket_end = (SELECT max(bucket_end) FROM b)"
     " HAVING count(*) > 0"
 )
+
+
+def rows_written_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that all jobs wrote to tables on each day, from their running write counters."""
+    return metrics.added_per_day(points(spark, root)).withColumnRenamed("added", "rows_written")
+
+
+ROWS_WRITTEN_PER_DAY_SQL = """
+WITH p AS (
+  SELECT series_id, ts, max(value) AS v FROM metric_points
+  WHERE metric = 'custom/jobs/count_table_writes' AND resource_type = 'job_run' AND value IS NOT NULL
+  GROUP BY series_id, ts
+), d AS (SELECT ts, v, lag(v) OVER (PARTITION BY series_id ORDER BY ts) AS before FROM p)
+SELECT CAST(ts AS DATE) AS day, sum(CASE WHEN v >= before THEN v - before ELSE v END) AS rows_written
+FROM d GROUP BY 1
+"""

@@ -64,6 +64,23 @@ def sql_udaf_distinct(spark: SparkSession, root: str) -> DataFrame:
 SQL_UDAF_DISTINCT_SQL = "SELECT count(DISTINCT hotel_id) AS unique_count FROM search_log"
 
 
+#: The user whose automated searches the share report watches.
+CRAWLER = 7
+
+
+def hotel_search_share(spark: SparkSession, root: str, user_id: int = CRAWLER) -> DataFrame:
+    """Per destination, the share of searches and of distinct hotels that one user accounts for."""
+    return distinct.user_share(search_log(spark, root), user_id).withColumnRenamed("item_share", "hotel_share")
+
+
+HOTEL_SEARCH_SHARE_SQL = """
+SELECT srch_destination_id,
+       count(DISTINCT id) FILTER (user_id = 7) / count(DISTINCT id) AS search_share,
+       count(DISTINCT hotel_id) FILTER (user_id = 7) / nullif(count(DISTINCT hotel_id), 0) AS hotel_share
+FROM search_log GROUP BY srch_destination_id
+"""
+
+
 # --- SQL over incoming rows ----------------------------------------------------
 
 def run_sql(spark: SparkSession, rows: DataFrame, sql: str, name: str = "input") -> DataFrame:

@@ -9,10 +9,15 @@ schema with columns the table lacks is refused rather than widening it.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.sinks import files
+
 APPEND, TRUNCATE, IF_EMPTY = "append", "truncate", "if_empty"
 IF_NEEDED, NEVER = "if_needed", "never"
 
@@ -89,3 +94,67 @@ def _sql_literal(value: object) -> str:
     if isinstance(value, (int, float)):
         return str(value)
     return "'" + str(value).replace("'", "''") + "'"
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table's files."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return facts.select("data_type").first()[0].rstrip("/")
+
+
+def append_once(rows: DataFrame, table: str, key: str) -> None:
+    """Append ``rows`` to an existing Parquet table, unless an append of the same ``key`` is in it already.
+
+    The rows are first written whole to a hidden folder of the table; then their files move into the
+    table one by one. A call that stops midway is finished by the next one of the same key, with the files
+    of the first: no row is lost or repeated, whatever other writers add meanwhile. The emptied folder
+    stays as the record of the key. Not for tables that a stream's own file sink writes, whose readers
+    follow that sink's log.
+    """
+    spark = rows.sparkSession
+    if not table_exists(spark, table):
+        raise TableWriteError(f"table {table} does not exist")
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    root = table_location(spark, table)
+    ready = f"{root}/_appends/{key}"
+    files.write_whole(_aligned(rows, spark.table(table).schema), ready, parts)
+    for name in files.data_files(spark, ready):
+        folder, _, file = name.rpartition("/")
+        if parts:
+            _add_partition(spark, table, folder)
+        files.move(spark, f"{ready}/{name}", "/".join(filter(None, [root, folder, f"{key}-{file}"])))
+    spark.catalog.refreshTable(table)
+
+
+def _add_partition(spark: SparkSession, table: str, folder: str) -> None:
+    """Register the partition that a folder ``column=value/...`` stands for."""
+    if folder:
+        pairs = [p.split("=", 1) for p in folder.split("/")]
+        spec = ", ".join(f"`{k}` = " + ("null" if v == "__HIVE_DEFAULT_PARTITION__" else _sql_literal(unquote(v))) for k, v in pairs)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+
+
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Make ``rows`` the whole content of an unpartitioned table, created if it is missing.
+
+    The rows are written to a folder of their own, to which the table then switches in one step. Readers see
+    the old rows or the new ones, never a part; a query that began before the switch ends on the old files,
+    which stay until their owner removes them.
+    """
+    spark = rows.sparkSession
+    exists = table_exists(spark, table)
+    if exists:
+        rows = _aligned(rows, spark.table(table).schema)
+        home = table_location(spark, table)
+        home = home.rpartition("/versions/")[0] or home
+    else:
+        database, _, name = table.rpartition(".")
+        database = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+        home = f"{database.locationUri.rstrip('/')}/{name}"
+    folder = f"{home}/versions/{uuid.uuid4().hex}"
+    files.write_whole(rows, folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)

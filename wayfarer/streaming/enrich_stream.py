@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 
 from wayfarer import schemas
 from wayfarer.operators import enrich
+from wayfarer.operators.windows import flag_late
 from wayfarer.sinks import tables
 from wayfarer.streaming.windowed import WindowedStream
 
 BATCH_COLUMN = "batch_id"
+#: Stands in for the micro-batch of recovered rows.
+RECOVERED = -1
 
 VIOLATION_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -83,6 +86,16 @@ def run_enrichment(messages: DataFrame, lookup: DataFrame | Callable[[], DataFra
     return writer.start(), handler
 
 
+def recover_late(messages: DataFrame, lookup: DataFrame, enriched_table: str) -> None:
+    """Add to the enriched table the late messages of an archive that no message on time stands for.
+
+    They make up a partition of their own, which each run replaces: running again, also over a longer
+    archive while the stream goes on, neither repeats nor loses a row.
+    """
+    rows = enrich.recovered_rows(enrich.parse_messages(flag_late(messages)), lookup)
+    tables.overwrite_partition(rows, enriched_table, {BATCH_COLUMN: RECOVERED})
+
+
 def enriched(spark: SparkSession, enriched_table: str) -> DataFrame:
     """The enriched rows, without the batch key."""
     return spark.table(enriched_table).select(*schemas.ENRICHED_SCHEMA.fieldNames())
