@@ -9,10 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wayfarer.llm import exact, mixing, packing, quality, records, repeats, rules, sharding, similar, toxicity
+from wayfarer.llm.tokens import WordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, size string, row string"
 
@@ -50,14 +54,24 @@ def strange(spark, rows):
 
 
 def _tokenizer(name: str):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
     return path, lambda text: found.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_the_tokenizers_own(name, rows, sf0001):
+    path, encode = _tokenizer(name)
+    special = next(iter(Tokenizer.from_file(path).get_added_tokens_decoder().values())).content
+    # made-up texts with special tokens and white space of all kinds
+    texts = [r[1] for r in rows] + pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()
+    texts += [f"a {special} b", special, f"x{special}", "a\u00a0 b", " a", "a ", "\n", "a\tb\nc", "a\x1c\x1cb", "x\u2003\u2003y", "\0a b", "Ab, ab. ab.. Ab", "é, 5."]
+    coder = WordEncoder(path, max_words=3000)
+    for part in (texts, texts[::-1], texts[5:9]):
+        ids, sizes = coder.encode(pa.array(part).slice(1))
+        assert [list(x) for x in np.split(ids, np.cumsum(sizes)[:-1])] == [encode(t) for t in part[1:]]
+
+
 def test_packing_keeps_every_token_once_within_all_limits(docs, rows):
     path, encode = _tokenizer("byte_bpe_50k.json")
     limits = packing.Limits(tokens=256, segments=3, loss_tokens=200)

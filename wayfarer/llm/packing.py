@@ -17,7 +17,7 @@ from wayfarer.llm.tokens import encoder
 from wayfarer.sources.tables import read_table
 
 #: Bytes of text tokenized at once.
-TEXT_RUN = 2_000_000
+TEXT_RUN = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -86,12 +86,11 @@ class Pool:
 
 def _examples(run: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple]:
     """(doc_id, ids with the end id, prompt tokens) of each row."""
-    doc_ids, texts, prompts = (c.to_pylist() for c in run.columns)
     coder = encoder(path)
-    ids, sizes = coder.encode([t or "" for t in texts])
-    first, firsts = coder.encode([p or "" for p in prompts])
+    ids, sizes = coder.encode(run.column(1))
+    first, firsts = coder.encode(run.column(2))
     ends, prompt_ends = np.cumsum(sizes), np.cumsum(firsts)
-    for i, doc_id in enumerate(doc_ids):
+    for i, doc_id in enumerate(run.column(0).to_pylist()):
         prompt = first[prompt_ends[i] - firsts[i] : prompt_ends[i]]
         yield doc_id, np.concatenate([prompt, ids[ends[i] - sizes[i] : ends[i]], [end_id]]).astype("<u4"), len(prompt)
 

@@ -24,7 +24,7 @@ from wayfarer.llm.tokens import encoder
 from wayfarer.session import checkpoint_root
 from wayfarer.sources.tables import read_table
 
-TEXT_RUN = 2_000_000
+TEXT_RUN = 8_000_000
 #: Bytes around a payload: in front of it, and in all.
 FRONT, FRAME = 12, 16
 
@@ -69,7 +69,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
                     store, path = _located(name)
                     store.create_dir(path.rpartition("/")[0])
                     out = store.open_output_stream(path)
-                ids, counts = coder.encode([t or "" for t in rows.column(1).to_pylist()])
+                ids, counts = coder.encode(rows.column(1))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1
                 ends = np.cumsum(counts)

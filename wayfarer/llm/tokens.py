@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Texts in which white space doubles, or that hold the mark of a first word (a zero), are not split.
-_DOUBLED = re.compile(r"\s\s")
+#: White space of any script that doubles.
+_DOUBLED = r"[\s\pZ\x0b\x1c-\x1f\x{85}]{2}"
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -17,16 +18,18 @@ class WordEncoder:
     """Encodes texts exactly as the tokenizer does, keeping the ids of up to `max_words` words.
 
     Where white space never doubles, no token crosses the end of a word, so a text's ids are those
-    of its words, each with the white space before it. Other texts go to the tokenizer whole.
-    Strings of special tokens inside a text are ordinary text. Once the store is full, further words
-    are encoded anew each time; when that happened for twice as many words as it holds, it restarts.
+    of its words, each with the blank or line break before it. Other texts, and those that hold one of the
+    tokenizer's special tokens, go to the tokenizer whole. Texts are cut and their different words found in
+    Arrow; only those that are not stored yet are encoded. Once the store is full, further words are
+    encoded anew for each batch; when that happened for twice as many words as it holds, it restarts.
     """
 
     def __init__(self, path: str, max_words: int = 1_200_000) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = "|".join([_DOUBLED, *special])
         self._marks = {m: self._tokenizer.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
         self._max_words = max_words
         self._restart()
@@ -38,22 +41,40 @@ class WordEncoder:
         self._passing = 0
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        spaced = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words]
-        found = self._tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return np.array(found.ids, np.uint32), np.cumsum(counts)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids as one uint32 array, and the number of ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids as one uint32 array, and the number of ids of each text; null counts as empty."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self._whole)
+        words, places, pieces = _cut(pc.if_else(whole, "", texts))
+        store, ends, numbers = self._numbered(words)
+        ids, size = _gathered(store, ends, numbers[places])
+        upto = np.concatenate([[0], np.cumsum(size)])[pieces]
+        lengths = np.diff(upto)
+        if pc.any(whole).as_py():
+            parts = [ids[a:b] for a, b in zip(upto[:-1], upto[1:])]
+            for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+                found = self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False)
+                parts[i] = np.array(found.ids, np.uint32)
+                lengths[i] = len(parts[i])
+            ids = np.concatenate(parts)
+        return ids, lengths
+
+    def _numbered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stored ids, where each stored word's end, and the numbers there of the given different words."""
         if self._passing > 2 * self._max_words:
             self._restart()
-        split = [[] if not t or "\0" in t or _DOUBLED.search(t) else ("\0" + t).replace("\n", " \n").split(" ") for t in texts]
         known = len(self._number)
-        unseen = set().union(*split).difference(self._number)
+        unseen = [w for w in words if w not in self._number]
         # A letter never joins a full stop or comma after it, so only the word before that is encoded.
         marked = [w for w in unseen if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
         stems = [w[:-1] for w in marked]
-        new = list(unseen.difference(marked).union(stems).difference(self._number))
+        new = list(set(unseen).difference(marked).union(stems).difference(self._number))
         ends, store = self._ends, self._ids
         if new:
             ids, upto = self._encode_words(new)
@@ -67,26 +88,29 @@ class WordEncoder:
             self._number.update(zip(marked, range(len(ends) - 1, len(ends) - 1 + len(marked))))
             ends, store = np.concatenate([ends, ends[-1] + upto + np.arange(1, len(marked) + 1)]), np.concatenate([store, ids])
             new += marked
-        number = self._number.__getitem__
-        words = np.fromiter(map(number, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        numbers = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
         if known + len(new) <= self._max_words:
             self._ends, self._ids = ends, store
         else:
             self._passing += len(new)
             for word in new:
                 del self._number[word]
-        ids, size = _gathered(store, ends, words)
-        upto = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, split)])]
-        lengths = np.diff(upto)
-        whole = [i for i, s in enumerate(split) if not s and texts[i]]
-        if whole:
-            parts = [ids[a:b] for a, b in zip(upto[:-1], upto[1:])]
-            for i in whole:
-                found = self._tokenizer.encode(texts[i], add_special_tokens=False)
-                parts[i] = np.array(found.ids, np.uint32)
-                lengths[i] = len(parts[i])
-            ids = np.concatenate(parts)
-        return ids, lengths
+        return store, ends, numbers
+
+
+def _cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of texts with the blank or line break before each, all words as places among
+    them, and where each text's words start and end."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[: offsets[-1]]
+    first = (data == 32) | (data == 10)
+    first[: offsets[0]] = False
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first).astype(np.int32)
+    ends = np.append(starts, offsets[-1]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(starts, offsets)
 
 
 def _gathered(store: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
