@@ -218,6 +218,18 @@ def test_narrowed_lookup_keeps_exact_keys(spark):
     assert got == [(3, 30), (3, 31), (7, 70)]
 
 
+def test_lookup_rows_are_filtered_where_they_are_read(spark):
+    lookup = spark.range(0, 200_000).select((F.col("id") * 1_000_003).alias("id"), F.lit("x").alias("v"))
+    ids = lookup.where("id % 100 = 7").select("id").union(spark.createDataFrame([(None,), (5,)], "id long"))
+    found = enrich.possible_matches(lookup, ids)
+    assert found.columns == ["id", "v"] and found.join(ids, "id", "left_semi").count() == 2000
+    assert found.count() < 2100  # the ids span the whole range, yet few other rows are left to shuffle
+    for few in (0, 10_000):
+        assert enrich.narrowed_lookup(lookup, ids, few=few).count() == 2000
+    plan = enrich.narrowed_lookup(lookup, ids, few=0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "shiftrightunsigned" in plan
+
+
 def test_narrowed_lookup_pushes_the_range(spark, tmp_path):
     spark.range(100).withColumnRenamed("id", "k").write.parquet(str(tmp_path / "lk"))
     lookup = spark.read.parquet(str(tmp_path / "lk"))
