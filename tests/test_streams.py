@@ -7,9 +7,11 @@ cut into micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +194,62 @@ def test_each_source_keeps_its_own_order(spark, run_dir, database):
         distinct_users.run_window_users(stream, table, f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
         seen.append({r.window_start.strftime("%H:%M"): r.approx_users for r in distinct_users.estimates(spark, table).collect()})
     assert seen == [{"00:00": 2.0, "00:01": 2.0}, {"00:00": 2.0, "00:01": 2.0}, {"00:00": 2.0, "00:01": 2.0, "00:02": 3.0}]
+
+
+def test_merged_days_hold_each_row_once_at_any_moment(spark, monkeypatch):
+    """Made-up micro-batches over three days: merges, a replay, late rows, a merge that stops midway, and recovered rows."""
+    from wayfarer.session import checkpoint_root
+    from wayfarer.sinks import files, tables
+    from wayfarer.streaming.day_files import DayFiles
+
+    name = f"days_{uuid.uuid4().hex[:8]}"
+    base = f"{checkpoint_root(spark)}/{name}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{base}/db'")
+    table = f"{name}.t"
+    tables.create_table(spark, table, spark.createDataFrame([], "id long, window_day date, batch_id long").schema, ["batch_id"])
+    days, want = DayFiles(spark, table, f"{base}/days"), Counter()
+
+    def arrive(batch, *found):
+        rows = spark.createDataFrame([(i, dt.date(2025, 6, d)) for i, d in found], "id long, window_day date")
+        tables.overwrite_partition(rows.repartition(3), table, {"batch_id": batch})
+        days.written.add(batch)
+
+    def add(batch, *found):
+        arrive(batch, *found)
+        want.update(found)
+        check()
+
+    def check():
+        assert Counter((r.id, r.window_day.day) for r in days.rows().collect()) == want
+
+    add(0, (1, 1), (2, 1), (2, 1))
+    add(1, (3, 1), (4, 2))
+    add(-1, (90, 1))
+    days.merge(1)
+    check()
+    arrive(1, (3, 1), (4, 2))  # the stream replays a merged micro-batch
+    check()
+    add(2, (5, 3))
+    whole = files.write_whole
+
+    def stops(rows, folder, *parts):
+        if "/editions/" in folder:
+            raise OSError("the driver is lost")
+        return whole(rows, folder, *parts)
+
+    monkeypatch.setattr(files, "write_whole", stops)
+    with pytest.raises(OSError):
+        days.merge(2)
+    monkeypatch.setattr(files, "write_whole", whole)
+    check()
+    days = DayFiles(spark, table, f"{base}/days")
+    add(3, (6, 1), (7, 3))
+    days.merge(3)
+    days.merge(3)
+    check()
+    add(4, (8, 3))
+    reader = days.rows()
+    days.merge(4)
+    assert reader.count() == sum(want.values())
+    check()
+    assert sorted((r.day.day, r.stored_rows, r.files) for r in days.report().collect()) == [(1, 6, 2), (2, 1, 1), (3, 3, 1)]

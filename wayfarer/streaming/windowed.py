@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.windows import WINDOW_SECONDS, flag_late
+from wayfarer.sinks import files
 
 MARKS = "source int, micros long, batch_id long"
 
@@ -84,6 +85,7 @@ class WindowedStream:
         self.ts = ts
         self._last = None
         self._schema = None
+        self._kept: set[int] = set()
 
     @property
     def marks_path(self) -> str:
@@ -117,6 +119,8 @@ class WindowedStream:
         spark = batch.sparkSession
         maxima = self.carried_max(spark, batch_id)
         prev = min(maxima.values(), default=None)
+        if prev is not None:
+            self._drop_emitted(spark, prev)
         if "source" not in batch.columns:
             batch = batch.withColumn("source", F.lit(0))
         carried = None
@@ -134,6 +138,7 @@ class WindowedStream:
         kept = kept.withColumn("window_hour", _hour(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
         self._schema = kept.schema
         _overwrite_partitions(kept, self.pending_path, ["window_hour", "batch_id"])
+        self._kept.add(batch_id)
         maxima = maxima | {s: max(m, maxima.get(s, m if prev is None else prev)) for s, m in new.items()}
         if maxima:
             self._emit(spark, prev, min(maxima.values()), batch_id)
@@ -141,6 +146,19 @@ class WindowedStream:
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
         self._last = (batch_id, maxima)
 
+    def _drop_emitted(self, spark: SparkSession, before: int) -> None:
+        """Remove the kept rows of hours whose windows earlier batches have all handed over.
+
+        A batch that runs means that the one before is finished, so none will be replayed that needs
+        them. Only what this run has kept is removed; older leftovers are their owner's.
+        """
+        open_from = (before // 1_000_000 - WINDOW_SECONDS) // 3600
+        for hour in files.folders(spark, self.pending_path):
+            if hour.startswith("window_hour=") and hour[12:].lstrip("-").isdigit() and int(hour[12:]) < open_from:
+                for batch in files.folders(spark, f"{self.pending_path}/{hour}"):
+                    if batch.startswith("batch_id=") and int(batch[9:]) in self._kept:
+                        files.remove(spark, f"{self.pending_path}/{hour}/{batch}")
+
     def _closed_rows(self, spark: SparkSession, after, upto, batch_id: int) -> DataFrame | None:
         if not _exists(spark, self.pending_path):
             return None
