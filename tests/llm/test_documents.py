@@ -170,6 +170,21 @@ def test_mix_draws_repeated_rows_each_for_itself(strange):
     assert sum(len((r.text or "").encode().split()) for r in mixing.mixed_documents(strange).collect()) == taken
 
 
+def test_mix_keeps_columns_of_any_name_and_type(docs):
+    more = docs.select("*", F.lit(1).alias("draw"), F.col("doc_id").alias("row_key"), F.create_map("doc_id", "text").alias("notes"))
+    got = mixing.mixed_documents(more)
+    assert got.columns == more.columns
+    assert got.select(docs.columns).exceptAll(mixing.mixed_documents(docs)).count() == 0
+    assert all(r.notes.keys() == {r.doc_id} == {r.row_key} for r in got.collect())
+
+
+def test_each_source_gets_its_own_target(spark):
+    # made-up sizes: a's share stops at twice its size, and b and c take over the excess by weight
+    sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 190), ("a", 10)], "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert got == pytest.approx({"a": 40, "b": 200, "c": 225})
+
+
 def test_exact_copies(docs, rows):
     groups = {}
     for r in rows:

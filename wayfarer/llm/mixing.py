@@ -101,22 +101,22 @@ def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17) -> DataFra
     """The mix itself, with the columns of `docs`: a document appears as often as it is drawn, sorted by
     shard and by random place in it. Where only a part is drawn, words are joined by single spaces.
 
-    Rows equal in all columns are drawn each for itself and share one stored row."""
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", F.xxhash64(*docs.columns).alias("row_key"))
+    Rows equal in all columns are drawn each for itself and share one stored row. Columns may have any name and type."""
+    maps = [F.to_json(F.struct(f.name)).alias(f.name) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in docs.schema]
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", F.xxhash64(*maps).alias("row_key"))
     plan = mix_sources(keyed, levels, seed=seed, also=("row_key",))
     plan = plan.select("row_key", F.col("size").alias("n_words"), F.explode("draws").alias("draw"))
     rows = keyed.select("row", "text", "row_key").dropDuplicates(["row_key"]).join(plan, "row_key")
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("draw.words").cast("int"))
     text = F.when(F.col("draw.words") < F.col("n_words"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return (
-        rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), "draw")
-        .repartitionByRange(F.col("draw.shard"), F.col("draw.place"))
-        .sortWithinPartitions("draw.shard", "draw.place").drop("draw")
+    drawn = rows.select("row", text.alias("text"), "draw").repartitionByRange(F.col("draw.shard"), F.col("draw.place"))
+    return drawn.sortWithinPartitions("draw.shard", "draw.place").select(
+        *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
     )
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's size and target."""
+    """How many words of every document the mix takes, beside its source's size and target, and where they go."""
     return mix_sources(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", words_taken().alias("taken")
+        "doc_id", "size", "source_size", "target", words_taken().alias("taken"), "draws"
     )
