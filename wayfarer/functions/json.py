@@ -52,6 +52,13 @@ def strict_object(text: Column | str, kind: str) -> Column:
     sealed = kind.replace("struct<", f"struct<`{_SEAL}`: bigint, ", 1)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, f"array<{sealed}>", _STRICT)
+    if kind == OBJECT_MAP:  # over an array of one element, so that the text is parsed once for all that uses it
+        return F.get(F.transform(F.array(parsed), lambda p: _first_if_whole(p, text, kind)), F.lit(0))
+    return _first_if_whole(parsed, text, kind)
+
+
+def _first_if_whole(parsed: Column, text: Column, kind: str) -> Column:
+    """The first of the two parsed elements, null unless the second is the text's seal."""
     last = F.get(parsed, F.lit(1))
     if kind == "variant":
         whole = text.rlike(r"^\s*\{") & (F.try_variant_get(last, f"$.{_SEAL}", "bigint") == F.xxhash64(text))
@@ -108,7 +115,6 @@ def object_map(text: Column | str) -> Column:
             k.alias("key"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"))))
         return F.when(F.size(keys) < F.size(F.map_keys(obj)), once).otherwise(obj)
 
-    # Over an array of one element, so that the text is parsed once for all the places that use it.
     return F.get(F.transform(F.array(strict_object(text, OBJECT_MAP)), last_values), F.lit(0))
 
 
