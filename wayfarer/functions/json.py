@@ -52,9 +52,8 @@ def strict_object(text: Column | str, kind: str) -> Column:
     sealed = kind.replace("struct<", f"struct<`{_SEAL}`: bigint, ", 1)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, f"array<{sealed}>", _STRICT)
-    if kind == OBJECT_MAP:  # over an array of one element, so that the text is parsed once for all that uses it
-        return F.get(F.transform(F.array(parsed), lambda p: _first_if_whole(p, text, kind)), F.lit(0))
-    return _first_if_whole(parsed, text, kind)
+    # over an array of one element, so that the text is parsed once for all that uses it
+    return F.get(F.transform(F.array(parsed), lambda p: _first_if_whole(p, text, kind)), F.lit(0))
 
 
 def _first_if_whole(parsed: Column, text: Column, kind: str) -> Column:
