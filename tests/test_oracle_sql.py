@@ -29,13 +29,16 @@ CASES = [
     (ex.format_sql_dates, ex.FORMAT_SQL_DATES_SQL),
     (ex.export_status_latest, ex.EXPORT_STATUS_LATEST_SQL),
     (ex.export_status_changes, ex.EXPORT_STATUS_CHANGES_SQL),
+    (ex.bookings_by_destination, ex.BOOKINGS_BY_DESTINATION_SQL),
+    (sq.search_sessions, sq.SEARCH_SESSIONS_SQL),
+    (sq.search_table_profile, sq.SEARCH_TABLE_PROFILE_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_query_matches_sql(spark, request, tables, query, sql):
-    if tables == "odd" and query in (ex.export_status_latest, ex.export_status_changes):
+    if tables == "odd" and query in (ex.export_status_latest, ex.export_status_changes, ex.bookings_by_destination):
         pytest.skip("odd tables repeat a key and day with differing rows; any row of the day serves")
     root = request.getfixturevalue(tables)
     assert_same(query(spark, root), root, sql)

@@ -253,3 +253,19 @@ def test_merged_days_hold_each_row_once_at_any_moment(spark, monkeypatch):
     assert reader.count() == sum(want.values())
     check()
     assert sorted((r.day.day, r.stored_rows, r.files) for r in days.report().collect()) == [(1, 6, 2), (2, 1, 1), (3, 3, 1)]
+
+
+def test_late_rows_do_not_depend_on_batches(spark, sf0001, run_dir, database):
+    from wayfarer.streaming import late_rows
+
+    msgs = read_table(spark, sf0001, "search_messages")
+
+    def run_once():
+        stream = streams.message_stream(spark, f"{run_dir}/in/c*", 1)
+        late_rows.run_late_rows(stream, f"{database}.late", f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
+
+    land(msgs, f"{run_dir}/in", 0, 1)
+    run_once()
+    land(msgs, f"{run_dir}/in", 2, CHUNKS - 1)
+    run_once()
+    assert spark_rows(late_rows.late_messages(spark, f"{database}.late")) == spark_rows(mq.late_message_drops(spark, sf0001))

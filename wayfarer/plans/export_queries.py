@@ -71,3 +71,27 @@ WITH days AS (
 SELECT export_id, run_date, status, modified_ms, previous_status FROM lagged
 WHERE n = 1 OR status IS DISTINCT FROM previous_status OR modified_ms IS DISTINCT FROM previous_modified
 """
+
+
+def bookings_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Per destination: its searches, and how many of them have a booking that stands in its latest snapshot.
+
+    Copies of a search count once, and so does a search with several bookings.
+    """
+    latest = latest_state(exports(spark, root), state=("search_id", "status"))
+    booked = latest.where(F.lower(F.trim("status")) == "booked").select(F.col("search_id").alias("id")).distinct()
+    searches = read_table(spark, root, "search_log").select("id", "srch_destination_id").dropDuplicates(["id"])
+    marked = searches.join(booked.withColumn("booked", F.lit(1)), "id", "left")
+    return marked.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("searches"), F.count("booked").alias("booked"))
+
+
+BOOKINGS_BY_DESTINATION_SQL = """
+WITH latest AS (
+  SELECT export_id, arg_max(struct_pack(s := search_id, t := status), run_date) AS r FROM dated_exports GROUP BY export_id
+), searches AS (
+  SELECT id, any_value(srch_destination_id) AS srch_destination_id FROM search_log GROUP BY id
+)
+SELECT srch_destination_id, count(*) AS searches,
+       count(*) FILTER (id IN (SELECT r.s FROM latest WHERE lower(trim(r.t)) = 'booked' AND r.s IS NOT NULL)) AS booked
+FROM searches GROUP BY srch_destination_id
+"""

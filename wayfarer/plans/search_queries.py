@@ -16,8 +16,11 @@ from pyspark.sql import types as T
 
 from wayfarer import schemas
 from wayfarer.functions import json as jf
+from wayfarer.functions.dates import search_time
 from wayfarer.functions.strings import append_suffix
 from wayfarer.operators import distinct
+from wayfarer.operators.profile import profile_columns
+from wayfarer.operators.sessions import split_sessions
 from wayfarer.sources.tables import read_table
 
 
@@ -81,6 +84,45 @@ FROM search_log GROUP BY srch_destination_id
 """
 
 
+# --- sessions and profile --------------------------------------------------------
+
+def search_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's searches, split where the user pauses for more than half an hour; copies count once."""
+    rows = search_log(spark, root).select("id", "user_id", search_time(F.col("date_time")).alias("time"), "srch_destination_id")
+    return split_sessions(rows.dropDuplicates(["id"]))
+
+
+SEARCH_SESSIONS_SQL = r"""
+WITH searches AS (
+  SELECT id, any_value(user_id) AS user_id, any_value(srch_destination_id) AS destination, any_value(
+    CASE WHEN regexp_full_match(date_time, '\s*\d{4}(-\d\d-\d\d |/\d\d/\d\d )\d\d:\d\d:\d\d\s*|\s*\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\s*')
+         THEN try_strptime(regexp_replace(date_time, '\D', '', 'g'), '%Y%m%d%H%M%S') END) AS t
+  FROM search_log GROUP BY id
+), marked AS (
+  SELECT *, coalesce(epoch(t) - epoch(lag(t) OVER w) > 1800, true) AS starts
+  FROM searches WHERE user_id IS NOT NULL AND t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t, id)
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS searches, count(DISTINCT destination) AS destinations
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def search_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, distinct values, the most frequent value's share and the range of every column."""
+    return profile_columns(search_log(spark, root))
+
+
+SEARCH_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, (SELECT count(*) FILTER ({n} IS NULL) FROM search_log) AS null_rows, count({n}) AS distinct_values, "
+    f"max(c) FILTER ({n} IS NOT NULL) / sum(c) FILTER ({n} IS NOT NULL) AS top_share, "
+    + ("NULL, NULL" if isinstance(t, T.StringType) else f"min({n})::DOUBLE, max({n})::DOUBLE")
+    + f" FROM (SELECT {n}, count(*) AS c FROM search_log GROUP BY {n})"
+    for n, t in schemas.SEARCH_FIELDS
+)
+
+
 # --- SQL over incoming rows ----------------------------------------------------
 
 def run_sql(spark: SparkSession, rows: DataFrame, sql: str, name: str = "input") -> DataFrame:

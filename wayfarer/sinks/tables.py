@@ -145,16 +145,26 @@ def replace_table(rows: DataFrame, table: str) -> None:
     exists = table_exists(spark, table)
     if exists:
         rows = _aligned(rows, spark.table(table).schema)
-        home = table_location(spark, table)
-        home = home.rpartition("/versions/")[0] or home
+        versions = versions_folder(spark, table)
     else:
         database, _, name = table.rpartition(".")
         database = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-        home = f"{database.locationUri.rstrip('/')}/{name}"
-    folder = f"{home}/versions/{uuid.uuid4().hex}"
+        versions = f"{database.locationUri.rstrip('/')}/{name}/versions"
+    folder = f"{versions}/{uuid.uuid4().hex}"
     files.write_whole(rows, folder)
     if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        switch_table(spark, table, folder)
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+
+
+def versions_folder(spark: SparkSession, table: str) -> str:
+    """Where the finished copies of a table lie, between which it switches."""
+    home = table_location(spark, table)
+    return f"{home.rpartition('/versions/')[0] or home}/versions"
+
+
+def switch_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Make a finished Parquet folder the content of an unpartitioned table, in one step."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)

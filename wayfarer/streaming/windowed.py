@@ -72,15 +72,18 @@ class WindowedStream:
     ``prepare`` turns on-time message rows (with ``window_start``) into the rows
     to keep per window; it must keep ``window_start``. ``on_close`` receives the
     kept rows of the windows that closed in a batch. ``on_batch`` receives each
-    batch's on-time rows before they are kept (for per-message outputs).
+    batch's on-time rows before they are kept (for per-message outputs), and
+    ``on_late`` its late rows. Without ``prepare`` no rows are kept for windows.
     """
 
-    def __init__(self, state_dir: str, prepare: Prepare, on_close: OnClose, on_batch: OnBatch | None = None,
-                 seq: str = "recv_seq", ts: str = "publish_time"):
+    def __init__(self, state_dir: str, prepare: Prepare | None = None, on_close: OnClose | None = None,
+                 on_batch: OnBatch | None = None, seq: str = "recv_seq", ts: str = "publish_time",
+                 on_late: OnBatch | None = None):
         self.state_dir = state_dir.rstrip("/")
         self.prepare = prepare
         self.on_close = on_close
         self.on_batch = on_batch
+        self.on_late = on_late
         self.seq = seq
         self.ts = ts
         self._last = None
@@ -134,18 +137,23 @@ class WindowedStream:
         on_time = flagged.where(~F.col("late")).drop("late", "source")
         if self.on_batch is not None:
             self.on_batch(on_time, batch_id)
-        kept = self.prepare(on_time)
-        kept = kept.withColumn("window_hour", _hour(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
-        self._schema = kept.schema
-        _overwrite_partitions(kept, self.pending_path, ["window_hour", "batch_id"])
-        self._kept.add(batch_id)
+        if self.on_late is not None:
+            self.on_late(flagged.where("late").drop("late", "source"), batch_id)
+        if self.prepare is not None:
+            self._keep(self.prepare(on_time), batch_id)
         maxima = maxima | {s: max(m, maxima.get(s, m if prev is None else prev)) for s, m in new.items()}
-        if maxima:
+        if maxima and self.prepare is not None:
             self._emit(spark, prev, min(maxima.values()), batch_id)
         marks = spark.createDataFrame([(s, m, batch_id) for s, m in maxima.items()], MARKS)
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
         self._last = (batch_id, maxima)
 
+    def _keep(self, rows: DataFrame, batch_id: int) -> None:
+        kept = rows.withColumn("window_hour", _hour(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
+        self._schema = kept.schema
+        _overwrite_partitions(kept, self.pending_path, ["window_hour", "batch_id"])
+        self._kept.add(batch_id)
+
     def _drop_emitted(self, spark: SparkSession, before: int) -> None:
         """Remove the kept rows of hours whose windows earlier batches have all handed over.
 
