@@ -214,6 +214,15 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (r.n_bytes, sum(s.end - s.first for s in r.spans), r.kept_sha256) for r in got} == _without_repeats(rows)
 
 
+def test_passages_over_many_suffix_arrays(spark, monkeypatch, docs, rows):
+    """Suffix arrays of a few pieces each, while no anchor counts as frequent, and many groups of anchors."""
+    monkeypatch.setattr(repeats, "_frequent_anchors", lambda pieces: pieces.select("anchor").limit(0))
+    monkeypatch.setattr(repeats, "SHARD", 300)
+    monkeypatch.setattr(repeats, "ANCHORED", 5000)
+    got = repeats.repeated_spans(docs).collect()
+    assert {r.doc_id: (r.n_bytes, sum(s.end - s.first for s in r.spans), r.kept_sha256) for r in got} == _without_repeats(rows)
+
+
 def test_a_passage_in_most_texts_is_not_gathered_in_one_task(spark, monkeypatch):
     # made-up texts: one line in each, between words of its own
     rng = random.Random(6)

@@ -6,8 +6,9 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 2. Each string has an anchor, the smallest hash of the 24-byte strings in it. Equal strings have equal
    anchors, so only strings whose anchor occurs in several texts can repeat.
 3. Neighbouring strings with the same such anchor form a piece of text. Equal pieces are merged, keeping
-   the first owner, and pieces with the same anchor meet in one partition. There suffix arrays of a few
-   megabytes each, merged by binary search, give the first owner of every string.
+   the first owner, and pieces with the same anchor meet in one partition, sorted by anchor. There suffix
+   arrays of a few megabytes each give the first owner of every string. Those that share an anchor are
+   merged by binary search; one is released when its last anchor has ended.
 4. An anchor with more text than one suffix array takes, such as that of a licence line, has its strings
    dealt out by their own hashes instead.
 """
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ GRAM = 24
 TEXT_RUN = 4_000_000
 #: Bytes of text under one suffix array.
 SHARD = 2_000_000
+#: Bytes of text whose anchors are compared at once.
+ANCHORED = 32_000_000
 
 
 def anchors(text: bytes, length: int) -> np.ndarray:
@@ -72,24 +77,22 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
             yield pa.record_batch([pa.array(part[begins], pa.int32()), cut(owner), cut(code.astype(np.uint32))], ["part", "owners", "codes"])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for rows in batches:
-            for part, owner, code in zip(*(c.to_pylist() for c in rows.columns)):
-                owners.append(np.frombuffer(owner, np.int64))
-                codes.append(np.frombuffer(code, np.uint32) | np.int64(part << 32))
-        owner, anchor = np.concatenate(owners), np.concatenate(codes)
-        order = np.lexsort((owner, anchor))
-        owner, anchor = owner[order], anchor[order]
-        begins = np.diff(anchor, prepend=-1) != 0
-        group = np.cumsum(begins) - 1
-        first = owner[begins]
-        several = np.bincount(group[owner != first[group]], minlength=len(first)) > 0 if len(first) else np.zeros(0, bool)
-        keep = several[group] & (begins | (np.diff(owner, prepend=0) != 0))
-        for at in range(0, int(keep.sum()), 100_000):
-            yield pa.record_batch([pa.array(x[keep][at : at + 100_000]) for x in (owner, anchor)], ["text_key", "code"])
+        blobs = (row for rows in batches for row in zip(*(c.to_pylist() for c in rows.columns)))
+        for part, group in groupby(blobs, itemgetter(0)):  # sorted by part, so one is held at a time
+            _, owners, codes = zip(*group)
+            owner, code = np.frombuffer(b"".join(owners), np.int64), np.frombuffer(b"".join(codes), np.uint32)
+            order = np.lexsort((owner, code))
+            owner, code = owner[order], code[order] | np.int64(part << 32)
+            begins = np.diff(code, prepend=-1) != 0
+            group = np.cumsum(begins) - 1
+            first = owner[begins]
+            several = np.bincount(group[owner != first[group]], minlength=len(first)) > 0
+            keep = several[group] & (begins | (np.diff(owner, prepend=0) != 0))
+            for at in range(0, int(keep.sum()), 100_000):
+                yield pa.record_batch([pa.array(x[keep][at : at + 100_000]) for x in (owner, code)], ["text_key", "code"])
 
     found = texts.select("text_key", "bytes").mapInArrow(find, "part int, owners binary, codes binary")
-    return found.repartition(parts, "part").mapInArrow(share, "text_key long, code long")
+    return found.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(share, "text_key long, code long")
 
 
 def _pieces(texts: DataFrame, length: int, parts: int) -> DataFrame:
@@ -129,27 +132,31 @@ def _first_owners(pieces: DataFrame, length: int, parts: int) -> DataFrame:
             keys = [rows.column(c).take(pa.array(lost, pa.int64())) for c in ("anchor", "piece_key")]
             return pa.record_batch([*keys, pa.array(blobs, pa.binary())], ["anchor", "piece_key", "owners"])
 
-        shards: list[tuple[pa.RecordBatch, Shard]] = []
+        linked: list[tuple[pa.RecordBatch, Shard]] = []  # the last shards, all with pieces of the newest anchor
         for rows in slices(batches, SHARD, "piece"):
             only = rows.filter(pc.equal(rows.column("alike"), 1))
             sizes = pc.binary_length(only.column("piece")).to_numpy(zero_copy_only=False).astype(np.int64) - length + 1
             yield listed(only, np.repeat(only.column("owner").to_numpy(), sizes), sizes)
             rows = rows.filter(pc.greater(rows.column("alike"), 1))
-            if rows.num_rows:
-                shard = Shard(rows.column("piece").to_pylist(), rows.column("owner").to_numpy(), length)
-                for _, earlier in shards:
-                    earlier.merge(shard)
-                shards.append((rows.drop_columns(["piece"]), shard))
-        for _, shard in reversed(shards):  # what a later shard knew by then reaches all
-            for _, other in shards:
-                if other is not shard:
-                    other.merge(shard)
-        for rows, shard in shards:
-            yield listed(rows, shard.owners(), shard.sizes)
+            if not rows.num_rows:
+                continue
+            begin, end = (rows.column("anchor")[i].as_py() for i in (0, rows.num_rows - 1))
+            if linked and linked[-1][0].column("anchor")[-1].as_py() != begin:
+                yield from (listed(done, shard.owners(), shard.sizes) for done, shard in linked)
+                linked = []
+            newest = Shard(rows.column("piece").to_pylist(), rows.column("owner").to_numpy(), length)
+            for _, earlier in linked:
+                earlier.merge(newest)
+            if begin != end:  # the anchor that linked the earlier ones has ended
+                yield from (listed(done, shard.owners(), shard.sizes) for done, shard in linked)
+                linked = []
+            linked.append((rows.drop_columns(["piece"]), newest))
+        yield from (listed(done, shard.owners(), shard.sizes) for done, shard in linked)
 
     merged = pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     merged = merged.repartition(parts, "anchor").withColumn("alike", F.count("*").over(Window.partitionBy("anchor")))
-    return merged.where("alike > 1 or owner < last").mapInArrow(run, "anchor long, piece_key long, owners binary")
+    merged = merged.where("alike > 1 or owner < last").sortWithinPartitions("anchor")
+    return merged.mapInArrow(run, "anchor long, piece_key long, owners binary")
 
 
 def _frequent_anchors(pieces: DataFrame) -> DataFrame:
@@ -223,15 +230,16 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     slim = staged(rows.select("doc_id", "text_key", F.octet_length("bytes").cast("long").alias("n_bytes"), F.sha2("bytes", 256).alias("sha256")), "texts")
     first = slim.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
 
-    shared = staged(_shared_anchors(rows.where("doc_id is not null"), length, parts), "shared")
+    n_bytes = slim.agg(F.sum("n_bytes")).first()[0] or 0
+    groups = max(parts, -(-n_bytes // ANCHORED))
+    shared = staged(_shared_anchors(rows.where("doc_id is not null"), length, groups), "shared")
     wanted = shared.groupBy("text_key").agg(F.collect_list("code").alias("shared")).join(first, "text_key").select(F.col("first_id").alias("doc_id"), "shared")
     texts = staged(rows.select("doc_id", "bytes").join(wanted, "doc_id"), "repeating")
-    pieces = staged(_pieces(texts, length, parts), "pieces")
+    pieces = staged(_pieces(texts, length, groups), "pieces")
     frequent = staged(_frequent_anchors(pieces), "frequent")
     if frequent.isEmpty():
         owners = staged(_first_owners(pieces, length, parts), "owners")
     else:
-        frequent = F.broadcast(frequent)  # one anchor for each SHARD bytes of pieces at most
         usual = _first_owners(pieces.join(frequent, "anchor", "left_anti"), length, parts)
         owners = staged(usual.union(_owners_by_string(pieces.join(frequent, "anchor", "left_semi"), length)), "owners")
     hits = pieces.select("doc_id", "start", "anchor", "piece_key").join(owners, ["anchor", "piece_key"])
