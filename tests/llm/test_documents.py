@@ -114,6 +114,15 @@ def test_similar_texts_link_past_missing_and_repeated_ids(spark):
     assert got == [(0, 97, 2), (1, 48, 1), (2, 46, 1), (2, 96, 2), (5, 96, 2)]
 
 
+def test_texts_with_one_passage_in_common_are_not_compared(spark):
+    # made-up texts of 300 words: all quote one sentence, and the last is a copy of the first but for a word
+    quote = " ".join(f"quoted{i}" for i in range(20))
+    texts = [f"{quote} " + " ".join(f"own{d}x{i}" for i in range(280)) for d in range(10)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, f"{texts[0]}s"]], "text string")
+    edges = similar._coarse_edges(docs, 5, np.zeros(similar.CELLS, np.uint8)).collect()
+    assert len(edges) == 1
+
+
 def test_similar_classes_over_several_tiles(docs, monkeypatch):
     want = {tuple(r) for r in similar.link_similar(docs).collect()}
     monkeypatch.setattr(similar, "TILE", 300)

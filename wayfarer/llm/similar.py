@@ -1,9 +1,9 @@
 """Groups documents whose sets of word n-grams have a Jaccard similarity of at least 0.8, exactly.
 
 1. A first pass counts all n-grams in a table of fixed size and gives each distinct set its id.
-2. Two sets that similar share one of the first fifth of their n-grams, rarest first. Sets that share
-   such a key and whose sizes chain together get an edge to the first of them; components of these
-   edges hold every similar pair, and mostly little else.
+2. Two sets that similar share several of the first fifth of their n-grams, rarest first. Pairs that do are
+   edges. Where many sets share one such n-gram, those whose sizes chain together get an edge to the first of
+   them instead. Components of these edges hold every similar pair, and mostly little else.
 3. In a tile, sets meet only sets of similar size. The bits in which two hashed bitmaps differ bound
    their overlap from above. Tiles of bitmaps alone first split the components further; then tiles
    with the sorted n-grams intersect the pairs within the bound, until a set has joined every class it
@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ CELLS, PARTS = 1 << 20, 64
 #: N-grams that one tile holds, about 8 bytes each.
 TILE = 2_000_000
 TEXT_RUN = 4_000_000
+#: Sets that share a rare n-gram and are still compared two by two for it.
+GROUP = 16
 #: Sets from which the centre of a large component is taken, about.
 SAMPLE = 200
 
@@ -97,7 +100,7 @@ def _levels(counts: DataFrame) -> np.ndarray:
     return levels.ravel()
 
 
-def _chained(key: np.ndarray, low: np.ndarray, high: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _chained(key: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
     """Joins rows of equal key whose size ranges lie within the similarity of one another.
 
     Rows are sorted by key and low. Returns the first row of each run, its largest size, and each row's run.
@@ -117,9 +120,38 @@ def _chained(key: np.ndarray, low: np.ndarray, high: np.ndarray, sets: np.ndarra
     return first, np.maximum.reduceat(high, first) if len(first) else high, np.cumsum(new) - 1
 
 
+def _shared_at_least(size: np.ndarray | int) -> np.ndarray | int:
+    """How many of their rarest n-grams two similar sets share at least, the smaller of which has this size."""
+    return 1 + size // 40
+
+
+def _paired(size: np.ndarray, owner: np.ndarray, run: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All pairs (a, b, least) of a run's sets whose sizes allow a link; rows are sorted by run and size."""
+    here, step = np.arange(len(run)), 1
+    while True:
+        here = here[here + step < len(run)]
+        here = here[run[here] == run[here + step]]
+        if not len(here):
+            return
+        i = here[100 * size[here] >= 80 * size[here + step]]
+        yield _edges(owner[i], owner[i + step], _shared_at_least(size[i]))
+        step += 1
+
+
+def _edges(a: np.ndarray, b: np.ndarray, least: np.ndarray | None = None) -> pa.RecordBatch:
+    least = np.zeros(len(a)) if least is None else least
+    return pa.record_batch([pa.array(a), pa.array(b), pa.array(least.astype(np.int32))], ["a", "b", "least"])
+
+
 def _coarse_edges(docs: DataFrame, n: int, levels: np.ndarray) -> DataFrame:
-    """Edges (a, b) between sets that share a rare n-gram and are linked by their sizes."""
+    """Edges (a, b) between sets that may be linked, as they share enough of their rarest n-grams.
+
+    Of two linked sets, the rarest fifth and k more n-grams of each have k in common. Sets that hold the same
+    n-gram there meet in pairs, and the pairs that meet k times are edges. Where more than `GROUP` sets meet,
+    each gets an edge to the first of them instead, so that their pairs are never listed.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # one byte for each of the fixed number of cells
+    group = GROUP
 
     def table(key: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c.astype(np.int64)) for c in (key, sizes, first)], ["key", "sizes", "a"])
@@ -127,45 +159,63 @@ def _coarse_edges(docs: DataFrame, n: int, levels: np.ndarray) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for rows in slices(batches, 2 * TEXT_RUN):
-            parts, sizes, sets = [], [], []
+            found_sets = {}
             for text in set(rows.column(0).to_pylist()):
                 found = shingles(text, n, hashes)
                 if len(found):
                     size = len(found)
-                    prefix = size - -(-80 * size // 100) + 1
+                    prefix = size - -(-80 * size // 100) + _shared_at_least(size)
                     order = (shared.value[(found >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                    parts.append(np.partition(order, prefix - 1)[:prefix])
-                    sizes.append(size)
-                    sets.append(_set_id(found))
-            if not parts:
+                    found_sets[_set_id(found)] = size, np.partition(order, prefix - 1)[:prefix]
+            if not found_sets:
                 continue
+            sizes, parts = zip(*found_sets.values())
             counts = list(map(len, parts))
             key = np.concatenate(parts).view(np.int64)
-            size, owner = np.repeat(np.array(sizes, np.int64), counts), np.repeat(np.array(sets, np.int64), counts)
+            size, owner = np.repeat(np.array(sizes, np.int64), counts), np.repeat(np.array(list(found_sets), np.int64), counts)
             order = np.lexsort((size, key))
             key, size, owner = key[order], size[order], owner[order]
-            first, high, run = _chained(key, size, size, owner)
-            inner = np.unique(np.column_stack([owner, owner[first][run]])[owner != owner[first][run]], axis=0)
+            first, high, run = _chained(key, size, size)
+            large = np.bincount(run) > group
+            joined = large[run]
+            leader = owner[first][run]
+            inner = np.unique(np.column_stack([owner, leader])[joined & (owner != leader)], axis=0)
             yield table(inner[:, 1], np.full(len(inner), -1), inner[:, 0])  # an edge that is already known
-            yield table(key[first], (size[first] << 32) | high, owner[first])
+            yield table(key[~joined], size[~joined] << 32, owner[~joined])  # a set alone has no largest size
+            yield table(key[first][large], (size[first] << 32 | high)[large], owner[first][large])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * 4  # the open run: key, smallest size, largest size, first set
-        for rows in batches:
-            key, sizes, owner = (c.to_numpy() for c in rows.columns)
-            known = sizes < 0
-            yield pa.record_batch([pa.array(owner[known]), pa.array(key[known])], ["a", "b"])
-            columns = (x[~known] for x in (key, sizes >> 32, sizes & 0xFFFFFFFF, owner))
-            key, low, high, owner = (np.concatenate(x) for x in zip(rest, columns))
-            if len(key):
-                first, reach, run = _chained(key, low, high, owner)
-                leader = owner[first][run]
-                pairs = np.unique(np.column_stack([owner, leader])[owner != leader], axis=0)
-                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-                rest = [x[-1:] for x in (key[first], low[first], reach, owner[first])]
+        rest = [np.zeros(0, np.int64)] * 3  # the open run: key, sizes, set
+        for rows in itertools.chain(batches, [None]):
+            if rows is None:
+                key, sizes, owner = rest
+            else:
+                key, sizes, owner = (c.to_numpy() for c in rows.columns)
+                known = sizes < 0
+                yield _edges(owner[known], key[known])
+                key, sizes, owner = (np.concatenate([x, c[~known]]) for x, c in zip(rest, (key, sizes, owner)))
+            if not len(key):
+                continue
+            new = np.append(True, (key[1:] != key[:-1]) | (sizes[1:] != sizes[:-1]) | (owner[1:] != owner[:-1]))
+            key, sizes, owner = key[new], sizes[new], owner[new]
+            low, high = sizes >> 32, sizes & 0xFFFFFFFF
+            first, reach, run = _chained(key, low, np.maximum(low, high))
+            large = (np.bincount(run) > group) | (np.maximum.reduceat(high, first) > 0)
+            leader = owner[first][run]
+            pairs = np.unique(np.column_stack([owner, leader])[large[run] & (owner != leader)], axis=0)
+            yield _edges(pairs[:, 0], pairs[:, 1])
+            small = ~large[run]
+            if rows is not None:  # more sets of the last run may follow
+                last = first[-1]
+                rest = [key[last:], sizes[last:], owner[last:]]
+                if large[-1]:
+                    rest = [key[last : last + 1], low[last : last + 1] << 32 | reach[-1:], owner[last : last + 1]]
+                small[last:] = False
+            yield from _paired(low[small], owner[small], run[small])
 
     found = docs.select("text").mapInArrow(keys, "key long, sizes long, a long")
-    return found.repartition("key").sortWithinPartitions("key", "sizes").mapInArrow(link, "a long, b long")
+    met = found.repartition("key").sortWithinPartitions("key", "sizes", "a").mapInArrow(link, "a long, b long, least int")
+    return met.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("least").alias("least")).where("n >= least").select("a", "b")
 
 
 def similar_classes(size: np.ndarray, maps: list[np.ndarray], classes: np.ndarray, sets: list[np.ndarray] | None = None,
