@@ -66,3 +66,12 @@ def test_shared_marks_change_no_count(spark, monkeypatch, rows):
 
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_frequent_phrases_are_spelled_by_many_runs(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "RUN", 100)
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([("en", text)] * 40, "lang string, text string")
+    runs = phrases.staged(phrases.word_runs(docs, 1), "runs").cache()
+    spelled = phrases.frequent_phrases(runs, 30, 4, 1).groupBy("run").count().collect()
+    assert runs.count() == 40 and len(spelled) > 20 and max(r["count"] for r in spelled) < 30

@@ -23,6 +23,8 @@ RUN = 8_000_000
 #: Marks are kept for this many bits of a phrase's number, a byte each; a shared mark only counts more phrases.
 MARK_BITS = 24
 NEVER = 255
+#: Phrases that are spelled at a time.
+SPELLED = 20_000
 #: Bits in one of Spark's bitmaps.
 BITMAP = 8 * 4096
 #: Odd factor that sets the words of a phrase apart by their place.
@@ -129,7 +131,7 @@ def _newly_marked(counts: DataFrame) -> np.ndarray:
     bit = F.shiftrightunsigned("phrase", 64 - MARK_BITS) + 1  # Spark's first bitmap holds 1 to 32768
     maps = counts.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     found = [np.zeros(0, np.int64)]
-    for part, bits in maps.toLocalIterator():
+    for part, bits in maps.collect():  # 2 MB at most
         at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
         found.append(at + BITMAP * (part - 1))
     return np.concatenate(found)
@@ -147,9 +149,11 @@ def frequent_phrases(runs: DataFrame, least: int, longest: int, shards: int) ->
     while step < last:
         found = _scan(runs, marks, step, shards, longest)
         rows = found if state is None else state.unionByName(found)
-        sums = rows.groupBy("phrase").agg(*(F.max(c).alias(c) for c in ("size", "since", "run")), F.sum("n").alias("n"))
+        # The run that spells a phrase is picked by hash, so that each run has its share of them.
+        run = F.max_by("run", F.xxhash64("phrase", "run")).alias("run")
+        sums = rows.groupBy("phrase").agg(F.max("size").alias("size"), F.max("since").alias("since"), run, F.sum("n").alias("n"))
         step += 1
-        state = staged(sums.where((F.col("n") >= least) | (F.col("since") + shards > step)), "phrase-counts")
+        state = staged(sums.where((F.col("n") >= least) | (F.col("since") + shards > step)), "phrase-counts", one_by_one=True)
         new = _newly_marked(state.where((F.col("n") >= least) & (F.col("size") < longest)))
         new = new[marks[new] == NEVER]
         marks[new] = step
@@ -161,21 +165,26 @@ def frequent_phrases(runs: DataFrame, least: int, longest: int, shards: int) ->
 def _spelled(runs: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
     """Frequent phrases of several words with their text, the numbers of both parts of every cut, and of all shorter phrases inside."""
 
+    longs = pa.list_(pa.int64())
+    kinds = {"phrase": pa.int64(), "lang": pa.string(), "text": pa.binary(), "first": longs, "rest": longs, "inner": longs}
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             wanted = np.array(row["wanted"], np.int64).view(np.uint64)
-            places, numbers, out = np.frombuffer(row["places"], "<i4"), [], []
+            places, numbers = np.frombuffer(row["places"], "<i4"), []
             for size, phrases, inside in _by_length(row, longest):
                 numbers.append(phrases.view(np.int64))
-                here = np.flatnonzero(inside & np.isin(phrases, wanted)) if size > 1 else []
-                for i in here[np.unique(phrases[here], return_index=True)[1]] if len(here) else ():
-                    inner = [int(numbers[n - 1][i + j]) for n in range(2, size) for j in range(size - n + 1)]
-                    cuts = [(int(numbers[n - 1][i]), int(numbers[size - n - 1][i + n])) for n in range(1, size)]
-                    text = b" ".join(row["words"][p] for p in places[i : i + size])
-                    out.append((int(numbers[-1][i]), row["lang"], text, [a for a, _ in cuts], [b for _, b in cuts], inner))
-            longs = pa.list_(pa.int64())
-            kinds = [pa.int64(), pa.string(), pa.binary(), longs, longs, longs]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 6, kinds)], ["phrase", "lang", "text", "first", "rest", "inner"])
+                here = np.flatnonzero(inside & np.isin(phrases, wanted)) if size > 1 else np.zeros(0, np.int64)
+                here = here[np.unique(phrases[here], return_index=True)[1]]
+                for some in np.split(here, range(SPELLED, len(here), SPELLED)):
+                    out = []
+                    for i in some:
+                        inner = [int(numbers[n - 1][i + j]) for n in range(2, size) for j in range(size - n + 1)]
+                        cuts = [(int(numbers[n - 1][i]), int(numbers[size - n - 1][i + n])) for n in range(1, size)]
+                        text = b" ".join(row["words"][p] for p in places[i : i + size])
+                        out.append((int(numbers[-1][i]), row["lang"], text, [a for a, _ in cuts], [b for _, b in cuts], inner))
+                    if out:
+                        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds.values())], list(kinds))
 
     wanted = frequent.where("size > 1").groupBy("run").agg(F.collect_list("phrase").alias("wanted"))
     rows = runs.join(wanted, "run").select("lang", "words", "places", "wanted")
@@ -195,10 +204,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, best: int =
     columns, doc_id among them, are ignored. Words are told apart by 64-bit hashes. Memory follows the
     longest text, not the length of the table. A cycle has `shards` steps; more find phrases earlier in a cycle, but cost a job each.
     """
-    runs = staged(word_runs(docs, shards), "word-runs")
+    runs = staged(word_runs(docs, shards), "word-runs", large_rows=True)
     frequent = frequent_phrases(runs, least, longest, shards)
     counts = frequent.select("phrase", "n")
-    spelled = staged(_spelled(runs, frequent, longest).join(counts.withColumnRenamed("n", "a"), "phrase"), "phrases")
+    spelled = staged(_spelled(runs, frequent, longest).join(counts.withColumnRenamed("n", "a"), "phrase"), "phrases", one_by_one=True)
     longer = spelled.select(F.explode("inner").alias("phrase"), "a").groupBy("phrase").agg(F.max("a").alias("longer"))
     lone = spelled.join(longer, "phrase", "left").where(F.coalesce(100 * F.col("longer") < 80 * F.col("a"), F.lit(True)))
     cuts = lone.select("phrase", "a", F.posexplode(F.arrays_zip("first", "rest")).alias("k", "cut")).select("phrase", "a", "k", "cut.*")
