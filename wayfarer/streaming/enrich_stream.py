@@ -91,11 +91,14 @@ def location_enrichment(lookup: DataFrame | Callable[[], DataFrame], enriched_ta
 
 def run_enrichment(messages: DataFrame, lookup: DataFrame | Callable[[], DataFrame], enriched_table: str, violations_table: str,
                    state_dir: str, checkpoint: str, available_now: bool = True, days: DayFiles | None = None,
-                   merge_every: int = 60):
-    """Start the enrichment stream; with ``available_now`` it stops once the input is consumed."""
+                   merge_every: int = 60, handler: WindowedStream | None = None):
+    """Start the enrichment stream; with ``available_now`` it stops once the input is consumed.
+
+    A restart may go on with the ``handler`` of the run before, which then also removes what that run has kept.
+    """
     spark = messages.sparkSession
     create_outputs(spark, enriched_table, violations_table)
-    handler = location_enrichment(lookup, enriched_table, violations_table, state_dir, days, merge_every)
+    handler = handler or location_enrichment(lookup, enriched_table, violations_table, state_dir, days, merge_every)
     writer = messages.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
