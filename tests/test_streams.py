@@ -269,3 +269,20 @@ def test_late_rows_do_not_depend_on_batches(spark, sf0001, run_dir, database):
     land(msgs, f"{run_dir}/in", 2, CHUNKS - 1)
     run_once()
     assert spark_rows(late_rows.late_messages(spark, f"{database}.late")) == spark_rows(mq.late_message_drops(spark, sf0001))
+
+
+def test_late_rows_keep_no_payload_in_memory(spark, sf0001, run_dir, database, monkeypatch):
+    from wayfarer.streaming import late_rows
+
+    seen = []
+
+    class Watched(late_rows.WindowedStream):
+        def __call__(self, batch, batch_id):
+            seen.append(batch.columns)
+            super().__call__(batch, batch_id)
+
+    monkeypatch.setattr(late_rows, "WindowedStream", Watched)
+    land(read_table(spark, sf0001, "search_messages"), f"{run_dir}/in", 0, 0)
+    stream = streams.message_stream(spark, f"{run_dir}/in/c*")
+    late_rows.run_late_rows(stream, f"{database}.late", f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
+    assert seen == [["recv_seq", "msg_id", "publish_time"]]

@@ -25,7 +25,9 @@ def run_late_rows(messages: DataFrame, table: str, state_dir: str, checkpoint: s
     def on_late(late: DataFrame, batch_id: int) -> None:
         tables.overwrite_partition(late.select(*COLUMNS), table, {"batch_id": batch_id})
 
-    writer = messages.writeStream.foreachBatch(WindowedStream(state_dir, on_late=on_late)) \
+    # each micro-batch is kept in memory while it is checked, so payloads stay out of it
+    needed = messages.select(*[c for c in messages.columns if c in (*COLUMNS, "source")])
+    writer = needed.writeStream.foreachBatch(WindowedStream(state_dir, on_late=on_late)) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
