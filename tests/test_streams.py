@@ -148,6 +148,22 @@ def test_row_for_emitted_window_is_dropped(spark, run_dir, database):
     assert got == {"00:00": 1.0, "00:01": 1.0, "00:02": 1.0}
 
 
+def test_only_open_windows_are_stored(spark, run_dir, database):
+    # made-up deliveries for the test: one each hour, then one more two days later
+    hourly = spark.range(40).selectExpr("id AS recv_seq", "concat('m', id) AS msg_id", "'{\"user_id\":1}' AS payload",
+                                        "timestamp_seconds(1748736000 + 3600 * id) AS publish_time")
+    later = hourly.where("recv_seq = 39").selectExpr("recv_seq + 1 AS recv_seq", "'m40' AS msg_id", "payload",
+                                                     "publish_time + INTERVAL 2 DAYS AS publish_time")
+    stored, table = [], f"{database}.users"
+    for i, rows in enumerate([hourly, later]):
+        rows.coalesce(1).write.parquet(f"{run_dir}/in/c{i:04d}")
+        stream = streams.message_stream(spark, f"{run_dir}/in/c*", 1)
+        distinct_users.run_window_users(stream, table, f"{run_dir}/state", f"{run_dir}/ck").awaitTermination()
+        stored.append(len([f for f in os.listdir(f"{run_dir}/state/pending") if f.startswith("window_hour=")]))
+    assert stored == [1, 2]
+    assert distinct_users.estimates(spark, table).where("approx_users = 1").count() == 40
+
+
 def test_changing_lookup_is_read_per_window(spark, run_dir, database):
     # made-up deliveries and locations for the test: id 7 gains its location row between the two files
     schema = "recv_seq long, msg_id string, publish_time string, payload string"

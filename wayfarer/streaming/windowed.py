@@ -11,10 +11,11 @@ Each micro-batch (``foreachBatch``):
 1. reads the largest publish time of all earlier batches from the state folder;
 2. flags late rows with :func:`wayfarer.operators.windows.flag_late`, carrying
    that maximum in, and keeps the on-time rows;
-3. stores the kept rows under ``pending/window_hour=H/batch_id=N``;
+3. stores the rows of windows still open under ``pending/window_hour=H/batch_id=N``,
+   so a batch that spans many hours leaves few files;
 4. hands the rows of every window that closed in this batch (its end now at or
-   below the new maximum) to ``on_close``, reading only the hours from the
-   previous maximum to the new one;
+   below the new maximum) to ``on_close``: this batch's own, and those that earlier
+   batches stored, of which it reads only the hours from the previous maximum to the new one;
 5. stores the new maximum under ``marks/batch_id=N``.
 
 Messages may come from several sources without a common order, told apart by a
@@ -66,11 +67,21 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
+def _closed(after: int | None, upto: int | None) -> Column:
+    """Whether a row's window ends after the first time and not after the second, both in microseconds."""
+    start, length, cond = F.col("window_start"), WINDOW_SECONDS * 1_000_000, F.lit(True)
+    if after is not None:
+        cond = cond & (start > F.timestamp_micros(F.lit(after - length)))
+    if upto is not None:
+        cond = cond & (start <= F.timestamp_micros(F.lit(upto - length)))
+    return cond
+
+
 class WindowedStream:
     """The ``foreachBatch`` function of a windowed stream with the per-message late rule.
 
     ``prepare`` turns on-time message rows (with ``window_start``) into the rows
-    to keep per window; it must keep ``window_start``. ``on_close`` receives the
+    to keep per window; it must keep ``window_start``, and may only bring together rows of one window. ``on_close`` receives the
     kept rows of the windows that closed in a batch. ``on_batch`` receives each
     batch's on-time rows before they are kept (for per-message outputs), and
     ``on_late`` its late rows. Without ``prepare`` no rows are kept for windows.
@@ -139,11 +150,15 @@ class WindowedStream:
             self.on_batch(on_time, batch_id)
         if self.on_late is not None:
             self.on_late(flagged.where("late").drop("late", "source"), batch_id)
-        if self.prepare is not None:
-            self._keep(self.prepare(on_time), batch_id)
         maxima = maxima | {s: max(m, maxima.get(s, m if prev is None else prev)) for s, m in new.items()}
-        if maxima and self.prepare is not None:
-            self._emit(spark, prev, min(maxima.values()), batch_id)
+        if self.prepare is not None:
+            upto = min(maxima.values(), default=None)
+            closed = F.lit(False) if upto is None else F.coalesce(_closed(None, upto), F.lit(False))
+            self._keep(self.prepare(on_time.where(~closed)), batch_id)
+            if upto is not None:
+                earlier = self._closed_rows(spark, prev, upto, batch_id - 1)
+                own = self.prepare(on_time.where(_closed(prev, upto)))
+                self.on_close(earlier.unionByName(own), batch_id)
         marks = spark.createDataFrame([(s, m, batch_id) for s, m in maxima.items()], MARKS)
         _overwrite_partitions(marks, self.marks_path, ["batch_id"])
         self._last = (batch_id, maxima)
@@ -173,22 +188,12 @@ class WindowedStream:
         # before a batch kept anything, the folder has no file that tells its schema
         reader = spark.read.schema(self._schema) if self._schema else spark.read
         pending = reader.parquet(self.pending_path).where(F.col("batch_id") <= batch_id)
-        cond: Column = F.lit(True)
         hours: Column = F.lit(True)
         if after is not None:
-            lo = F.timestamp_micros(F.lit(after - WINDOW_SECONDS * 1_000_000))
-            cond = cond & (F.col("window_start") > lo)
-            hours = hours & (F.col("window_hour") >= _hour(lo))
+            hours = hours & (F.col("window_hour") >= _hour(F.timestamp_micros(F.lit(after - WINDOW_SECONDS * 1_000_000))))
         if upto is not None:
-            hi = F.timestamp_micros(F.lit(upto - WINDOW_SECONDS * 1_000_000))
-            cond = cond & (F.col("window_start") <= hi)
-            hours = hours & (F.col("window_hour") <= _hour(hi))
-        return pending.where(hours).where(cond).drop("window_hour", "batch_id")
-
-    def _emit(self, spark: SparkSession, after, upto, batch_id: int) -> None:
-        rows = self._closed_rows(spark, after, upto, batch_id)
-        if rows is not None:
-            self.on_close(rows, batch_id)
+            hours = hours & (F.col("window_hour") <= _hour(F.timestamp_micros(F.lit(upto - WINDOW_SECONDS * 1_000_000))))
+        return pending.where(hours).where(_closed(after, upto)).drop("window_hour", "batch_id")
 
     def flush(self, spark: SparkSession) -> None:
         """At the end of a bounded run, hand over the windows still open as closed.
